@@ -7,19 +7,25 @@ driver can reach, so they go under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails clearly when none is set."""
+    """The session's shared checkpoint folder.
+
+    When none is set and Spark runs in local mode (one machine, so a local
+    folder is shared by every task), a new temporary folder is made and set
+    as the checkpoint folder. On a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockcast-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder for layers: set spark.checkpoint.dir "
