@@ -32,7 +32,7 @@ from stockcast.operators.split import temporal_cutoff_approx as _cutoff_approx
 from stockcast.operators.split import temporal_split as _split
 from stockcast.plans import jobs
 from stockcast.plans.workspace import run_folder
-from stockcast.sources.csv import CSV_OPTIONS, export_csv, read_sales_csv, write_sales_csv
+from stockcast.sources.csv import csv_reader_options, export_csv, read_sales_csv, restore_empty_text, write_sales_csv
 from stockcast.sources.jdbc import append_jdbc, read_jdbc
 from stockcast.sources.layers import read_landing, read_layer, sample_layer, write_layer
 from stockcast.streaming.ingest import stream_silver
@@ -371,7 +371,7 @@ def export_risk_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Risk written once, published as one sorted headed CSV file and read back."""
     root = run_folder(spark, "export_risk_csv")
     export_csv(_risk_layer(spark, tables, root), f"{root}/risk_csv", ["product_id", "forecast_date", "store_id"])
-    return spark.read.schema(RISK_SCHEMA).options(**CSV_OPTIONS).csv(f"{root}/risk_csv")
+    return restore_empty_text(spark.read.schema(RISK_SCHEMA).options(**csv_reader_options()).csv(f"{root}/risk_csv"))
 
 
 def risk_serving_rows(spark: SparkSession, tables: str) -> DataFrame:

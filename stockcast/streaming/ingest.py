@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.operators.cleaning import add_audit_columns, refine_lenient
 from stockcast.schemas import BRONZE_SCHEMA, LANDING_SCHEMA
-from stockcast.sources.csv import CSV_OPTIONS
+from stockcast.sources.csv import csv_reader_options, restore_empty_text
 
 
 def _start(df, path: str, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
@@ -49,10 +49,12 @@ def stream_bronze(
     """
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**csv_reader_options())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.format(fmt).load(landing)
+    if fmt == "csv":
+        raw = restore_empty_text(raw)
     return _start(add_audit_columns(raw, source=source), bronze, checkpoint, available_now, None)
 
 
