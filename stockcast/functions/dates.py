@@ -24,12 +24,21 @@ def strip_white_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def parse_iso_date(c) -> Column:
-    """The date a text holds, or NULL when it is missing or malformed."""
-    text = strip_white_space(c)
+def _strict_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def parse_iso_date(c) -> Column:
+    """The date a text holds, or NULL when it is missing or malformed.
+
+    The text is first tried as delivered; only when that fails is the white
+    space stripped and the text tried again, so the common case costs one
+    pattern match and one parse.
+    """
+    c = _col(c)
+    return F.coalesce(_strict_date(c), _strict_date(strip_white_space(c)))
+
+
 def date_problem(c) -> Column:
     """'date_missing', 'date_malformed', or NULL when the text is a valid date."""
     c = _col(c)
