@@ -36,7 +36,7 @@ from stockcast.operators.model import (
 )
 from stockcast.operators.risk import stockout_risk
 from stockcast.operators.serving import risk_serving_rows
-from stockcast.operators.split import cutoff_value, temporal_cutoff, temporal_split
+from stockcast.operators.split import EmptySplitError, cutoff_value, temporal_cutoff, temporal_split
 from stockcast.schemas import FEATURE_COLUMNS
 from stockcast.sources.csv import export_csv, read_sales_csv
 from stockcast.sources.jdbc import append_jdbc
@@ -116,26 +116,46 @@ def train_demand_model(
     trees: int = 20,
     depth: int = 5,
     seed: int = 42,
+    run_log: str | None = None,
 ) -> TrainingRun:
     """Label, split at the exact 80th-percentile date, fit the forest, evaluate, save.
 
     The labelled set is written once to ``training_path`` so the cutoff, the
     fit and the evaluation read it instead of recomputing the series windows.
     The report row records parameters, split sizes, metrics, importances,
-    the model path and 'FINISHED'. On any error a 'FAILED' report is logged
-    and the error is raised again.
+    the model path and 'FINISHED'. On any error a 'FAILED' row with what was
+    known is appended to ``run_log`` (when given) and the error is raised
+    again; a finished run's row is appended there too.
     """
+    known: dict = {"cutoff_date": None, "n_train": None, "n_test": None}
+
+    def report(status, metrics=None, importances=None):
+        row = (
+            "random_forest", trees, depth, seed, known["cutoff_date"], known["n_train"], known["n_test"],
+            ",".join(FEATURE_COLUMNS),
+            metrics["rmse"] if metrics else None,
+            metrics["mae"] if metrics else None,
+            metrics["r2"] if metrics else None,
+            importances, model_path, status,
+        )
+        frame = spark.createDataFrame([row], _report_schema())
+        if run_log:
+            frame.write.mode("append").parquet(run_log)
+        return frame
+
     try:
         write_layer(labelled_rows(read_layer(spark, features_path)), training_path)
         labelled = read_layer(spark, training_path)
         cutoff = cutoff_value(temporal_cutoff(labelled))
+        known["cutoff_date"] = cutoff
         train, test = temporal_split(labelled, cutoff)
         sizes = labelled.agg(
             F.count_if(F.col("sale_date") <= F.lit(cutoff)).alias("n_train"),
             F.count_if(F.col("sale_date") > F.lit(cutoff)).alias("n_test"),
         ).first()
+        known["n_train"], known["n_test"] = sizes["n_train"], sizes["n_test"]
         if sizes["n_train"] == 0 or sizes["n_test"] == 0:
-            raise ValueError(
+            raise EmptySplitError(
                 f"time split at {cutoff} leaves an empty side: "
                 f"{sizes['n_train']} train rows, {sizes['n_test']} test rows"
             )
@@ -143,14 +163,9 @@ def train_demand_model(
         metrics = checked_metrics(model.transform(test))
         importances = [float(v) for v in model.stages[-1].featureImportances.toArray()]
         save_model(model, model_path)
-        row = (
-            "random_forest", trees, depth, seed, cutoff, sizes["n_train"], sizes["n_test"],
-            ",".join(FEATURE_COLUMNS), metrics["rmse"], metrics["mae"], metrics["r2"],
-            importances, model_path, "FINISHED",
-        )
-        return TrainingRun(spark.createDataFrame([row], _report_schema()), model_path)
-    except Exception as error:
-        print(f"training run FAILED ({model_path}): {error}")
+        return TrainingRun(report("FINISHED", metrics, importances), model_path)
+    except Exception:
+        report("FAILED")
         raise
 
 

@@ -21,7 +21,7 @@ from stockcast.operators.cleaning import quarantine_dates, refine_lenient
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model, regression_metrics
 from stockcast.operators.risk import product_stockout_risk as _product_risk
-from stockcast.operators.risk import stock_projection, stockout_risk
+from stockcast.operators.risk import stock_projection, stockout_day, stockout_risk
 from stockcast.operators.split import (
     EmptySplitError,
     cutoff_value,
@@ -94,7 +94,9 @@ def _layers(spark: SparkSession, tables: str, name: str) -> dict:
 
 def _trained(spark: SparkSession, tables: str, name: str) -> tuple[dict, jobs.TrainingRun]:
     paths = _layers(spark, tables, name)
-    run = jobs.train_demand_model(spark, paths["features"], paths["model"], paths["training_set"])
+    run = jobs.train_demand_model(
+        spark, paths["features"], paths["model"], paths["training_set"], run_log=f"{paths['root']}/training_runs"
+    )
     return paths, run
 
 
@@ -295,6 +297,11 @@ def deterministic_stock_projection(spark: SparkSession, tables: str) -> DataFram
     return stock_projection(demand_forecast(spark, tables))
 
 
+def series_stockout_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per forecast series: the first day the noise-free stock goes below zero, and the final stock."""
+    return stockout_day(stock_projection(demand_forecast(spark, tables)))
+
+
 def _last_28_as_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return feat.last_rows_per_series(feature_rows(spark, tables), n=28, rank_name="recency")
 

@@ -254,3 +254,12 @@ SELECT r.processed_at, CAST(count(*) AS BIGINT) AS rows,
 FROM risk_report r JOIN distinct_rows d ON r.processed_at = d.processed_at
 GROUP BY r.processed_at
 """
+
+SERIES_STOCKOUT_DAY_SQL = """
+WITH projection AS (""" + DETERMINISTIC_STOCK_PROJECTION_SQL + """)
+SELECT store_id, product_id,
+       min(forecast_date) FILTER (WHERE stockout_probability >= 1.0) AS stockout_date,
+       CAST(count(*) AS BIGINT) AS days, max(forecast_date) AS last_date,
+       arg_max(expected_stock, forecast_date) AS final_stock
+FROM projection GROUP BY store_id, product_id
+"""

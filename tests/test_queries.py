@@ -115,3 +115,21 @@ def test_whole_flow_runs_to_risk(spark, tiny):
     assert risk.count() > 0
     assert set(risk.columns) == {"forecast_date", "store_id", "product_id", "stockout_probability",
                                  "demand_p50", "demand_p95", "expected_stock"}
+
+
+def test_failed_training_run_is_logged_and_raised(spark, scratch):
+    from stockcast.operators.features import build_features
+    from stockcast.plans import jobs
+
+    # A feature table where every row has one date: the time split leaves no test rows.
+    rows = spark.createDataFrame(
+        [("T1", "P1", i % 5, 1.0, 0, "c", 1.0, f"e{i:02d}") for i in range(20)],
+        "store_id string, product_id string, units int, unit_price double, on_promo int, "
+        "category string, revenue double, extract_file string",
+    ).withColumn("sale_date", F.lit("2023-01-01").cast("date"))
+    build_features(rows).write.parquet(f"{scratch}/features")
+    with pytest.raises(ValueError):
+        jobs.train_demand_model(spark, f"{scratch}/features", f"{scratch}/model", f"{scratch}/training",
+                                run_log=f"{scratch}/runs")
+    log = spark.read.parquet(f"{scratch}/runs").collect()
+    assert [r.status for r in log] == ["FAILED"]
