@@ -108,10 +108,11 @@ def next_day_target(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "sale_date",
     name: str = "target",
+    horizon: int = 1,
 ) -> DataFrame:
-    """Each row's next feature row's value in the series, as a nullable double."""
+    """The value ``horizon`` feature rows later in the series, as a nullable double."""
     return features.withColumn(
-        name, F.lead(value, 1).over(series_window(features, keys, order)).cast("double")
+        name, F.lead(value, horizon).over(series_window(features, keys, order)).cast("double")
     )
 
 

@@ -35,7 +35,7 @@ from stockcast.operators.model import (
     save_model,
 )
 from stockcast.operators.risk import stockout_risk
-from stockcast.operators.serving import risk_serving_rows
+from stockcast.operators.serving import forecast_serving_rows, risk_serving_rows
 from stockcast.operators.split import EmptySplitError, cutoff_value, temporal_cutoff, temporal_split
 from stockcast.schemas import FEATURE_COLUMNS
 from stockcast.sources.csv import export_csv, read_sales_csv
@@ -229,6 +229,25 @@ def publish_risk(
     return RiskOutputs(risk_path, csv_path, jdbc_url, table if jdbc_url else None)
 
 
+def publish_forecast(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    jdbc_url: str,
+    table: str = "demand_forecast_report",
+    jdbc_properties: dict | None = None,
+) -> None:
+    """Append the saved model's demand forecast to the forecast serving table.
+
+    Rows carry ``predicted_demand`` as decimal(10,4) and one processing time
+    for the run; the table only ever grows.
+    """
+    forecast = score_demand(spark, features_path, model_path).withColumnRenamed("sale_date", "forecast_date")
+    append_jdbc(
+        forecast_serving_rows(forecast), jdbc_url, table, jdbc_properties, column_types=SERVING_KEY_TYPES
+    )
+
+
 @dataclass
 class FlowOutputs:
     """Layer paths of one landing-to-risk run."""

@@ -133,3 +133,33 @@ def test_failed_training_run_is_logged_and_raised(spark, scratch):
                                 run_log=f"{scratch}/runs")
     log = spark.read.parquet(f"{scratch}/runs").collect()
     assert [r.status for r in log] == ["FAILED"]
+
+
+def test_forecast_risk_within_closed_form_tolerances(spark, tiny):
+    """Each row against the model's own expectations, with the tolerances the risk must meet."""
+    forecast = q.demand_forecast(spark, tiny).dropDuplicates().toPandas()
+    risk = q.forecast_stockout_risk(spark, tiny).toPandas()
+    merged = forecast.merge(risk, on=["forecast_date", "store_id", "product_id"]).sort_values(
+        ["store_id", "product_id", "forecast_date"]
+    )
+    checked = 0
+    for _, g in merged.groupby(["store_id", "product_id"]):
+        sum_m = sum_m2 = 0.0
+        for row in g.itertuples():
+            m = row.expected_demand
+            if m is not None and math.isnan(m):
+                break
+            m = 0.0 if m is None or math.isnan(m) else m
+            if m > 0:
+                assert abs(row.demand_p50 - m) <= 0.12 * m
+                assert abs(row.demand_p95 - 1.2468 * m) <= 0.2 * m
+                sum_m, sum_m2 = sum_m + m, sum_m2 + m * m
+            else:
+                assert row.demand_p50 == 0.0 and row.demand_p95 == 0.0
+            assert abs(row.expected_stock - (500 - sum_m)) <= 0.09 * math.sqrt(sum_m2) + 1e-9
+            if sum_m2 > 0:
+                z = (sum_m - 500) / (0.15 * math.sqrt(sum_m2))
+                expected_p = 0.5 * (1 + math.erf(z / math.sqrt(2)))
+                assert abs(row.stockout_probability - expected_p) <= 0.3
+            checked += 1
+    assert checked > 0

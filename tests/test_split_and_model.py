@@ -143,3 +143,15 @@ def test_linear_model_on_empty_split_fails(spark):
     schema = ", ".join(f"{c} double" for c in FEATURE_COLUMNS) + ", target double"
     with pytest.raises(EmptySplitError):
         fit_linear_demand_model(spark.createDataFrame([], schema))
+
+
+def test_metrics_agree_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    rng = np.random.default_rng(2)
+    rows = [(float(y), float(y + e)) for y, e in zip(rng.normal(10, 3, 500), rng.normal(0, 1, 500))]
+    df = spark.createDataFrame(rows, "target double, prediction double")
+    ours = regression_metrics(df).first()
+    for metric in ("rmse", "mae", "r2"):
+        theirs = RegressionEvaluator(labelCol="target", predictionCol="prediction", metricName=metric).evaluate(df)
+        assert ours[metric] == pytest.approx(theirs, rel=1e-9)
