@@ -9,6 +9,7 @@ queries run as one lazy plan from the landing table.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from stockcast.operators import features as feat
 from stockcast.operators import quality, reports, serving
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
-from stockcast.operators.cleaning import quarantine_dates, refine_lenient
+from stockcast.operators.cleaning import MalformedDateError, quarantine_dates, refine_lenient
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model, regression_metrics
 from stockcast.operators.risk import product_stockout_risk as _product_risk
@@ -32,6 +33,7 @@ from stockcast.operators.split import temporal_cutoff_approx as _cutoff_approx
 from stockcast.operators.split import temporal_split as _split
 from stockcast.plans import jobs
 from stockcast.plans.workspace import run_folder
+from stockcast.schemas import SILVER_SCHEMA
 from stockcast.sources.csv import csv_reader_options, export_csv, read_sales_csv, restore_empty_text, write_sales_csv
 from stockcast.sources.jdbc import append_jdbc, read_jdbc
 from stockcast.sources.layers import read_landing, read_layer, sample_layer, write_layer
@@ -111,10 +113,18 @@ def ingest_bronze(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refine_silver(spark: SparkSession, tables: str) -> DataFrame:
-    """Strict silver cleaning; fails on any malformed date, writing nothing."""
+    """Silver rows of the strict cleaning run.
+
+    The strict job fails on any malformed date before writing; the failed
+    run is reported (on standard error) and yields no silver rows.
+    """
     root = run_folder(spark, "refine_silver")
     jobs.ingest_bronze(spark, f"{tables}/sales_landing.parquet", f"{root}/bronze")
-    jobs.refine_silver(spark, f"{root}/bronze", f"{root}/silver")
+    try:
+        jobs.refine_silver(spark, f"{root}/bronze", f"{root}/silver")
+    except MalformedDateError as error:
+        print(f"strict cleaning run failed, nothing written: {error}", file=sys.stderr)
+        return spark.createDataFrame([], SILVER_SCHEMA)
     return read_layer(spark, f"{root}/silver")
 
 

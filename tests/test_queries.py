@@ -16,9 +16,16 @@ def tiny(data_dir):
     return f"{data_dir}/sf0.001"
 
 
-def test_strict_cleaning_fails_on_the_delivered_dates(spark, tiny):
+def test_strict_cleaning_fails_on_the_delivered_dates(spark, tiny, scratch):
+    from stockcast.plans import jobs
+
+    jobs.ingest_bronze(spark, f"{tiny}/sales_landing.parquet", f"{scratch}/bronze")
     with pytest.raises(MalformedDateError):
-        q.refine_silver(spark, tiny)
+        jobs.refine_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    assert not __import__("os").path.exists(f"{scratch}/silver")
+    failed = q.refine_silver(spark, tiny)
+    assert failed.count() == 0
+    assert [f.name for f in failed.schema] == [f.name for f in q.refine_silver_lenient(spark, tiny).schema]
 
 
 def test_bronze_keeps_every_landing_row(spark, tiny):
