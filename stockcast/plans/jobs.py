@@ -26,7 +26,6 @@ from stockcast.operators.cleaning import (
 from stockcast.operators.features import build_features, labelled_rows
 from stockcast.operators.model import (
     checked_metrics,
-    feature_importances,
     fit_demand_model,
     fit_linear_demand_model,
     linear_coefficients,

@@ -344,9 +344,22 @@ def _sequenced_labelled(spark: SparkSession, tables: str) -> DataFrame:
     return rows.withColumn("row_seq", F.row_number().over(feat.series_window(rows)))
 
 
+def _sequenced_layer(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Labelled rows with their place in the series, written once as a layer.
+
+    The shared-stock simulation reads its input in three branches; reading a
+    written layer keeps each from recomputing the cleaning and series windows.
+    """
+    path = f"{run_folder(spark, name)}/labelled"
+    write_layer(
+        _sequenced_labelled(spark, tables).select("product_id", "sale_date", "store_id", "row_seq", "target"), path
+    )
+    return read_layer(spark, path)
+
+
 def product_stockout_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Risk with one stock per product shared by its stores; observed next-day sales as forecast."""
-    return _product_risk(_sequenced_labelled(spark, tables))
+    return _product_risk(_sequenced_layer(spark, tables, "product_stockout_risk"))
 
 
 def product_risk_curve(spark: SparkSession, tables: str) -> DataFrame:
@@ -354,7 +367,7 @@ def product_risk_curve(spark: SparkSession, tables: str) -> DataFrame:
 
     Products do not share stock, so only that product's rows are simulated.
     """
-    rows = _sequenced_labelled(spark, tables)
+    rows = _sequenced_layer(spark, tables, "product_risk_curve")
     first = rows.agg(F.min("product_id")).first()[0]
     if first is None:
         return spark.createDataFrame([], "sale_date date, stockout_probability double, expected_stock double")

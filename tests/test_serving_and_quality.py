@@ -2,7 +2,6 @@ import datetime
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockcast.operators.quality import (
     duplicate_sale_keys,
