@@ -21,11 +21,15 @@ def shared_root(spark: SparkSession) -> str:
     as the checkpoint folder. On a cluster an unset folder is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockcast-"))
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
+        if not root and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="stockcast-"))
+            root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder for layers: set spark.checkpoint.dir "

@@ -22,8 +22,13 @@ def spread_input(
     ``min_partitions`` is the session's default parallelism.
     """
     spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) plan the scan remotely.
+        return df
+    if have >= wanted:
         return df
     return df.repartition(max(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
