@@ -84,6 +84,20 @@ def demand_band_by_date(served: DataFrame) -> DataFrame:
     )
 
 
+def risk_by_store(served: DataFrame) -> DataFrame:
+    """Per store over the serving table: mean stockout probability, mean expected stock, products and rows.
+
+    Every run's rows count, as in the product charts; NULL stocks are left
+    out of their mean. One partially aggregated pass per measure.
+    """
+    return served.groupBy("store_id").agg(
+        F.avg(F.col("stockout_probability").cast("double")).alias("avg_stockout_probability"),
+        F.avg(F.col("expected_stock").cast("double")).alias("avg_expected_stock"),
+        F.count_distinct("product_id").alias("products"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def risk_preview(risk: DataFrame, k: int = 10, date: str = "forecast_date") -> DataFrame:
     """The first ``k`` risk rows by product, date and store."""
     return risk.orderBy("product_id", date, "store_id").limit(k)

@@ -505,6 +505,11 @@ def demand_band_by_date(spark: SparkSession, tables: str) -> DataFrame:
     return reports.demand_band_by_date(risk_report(spark, tables))
 
 
+def risk_by_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Dashboard: mean stockout probability and expected stock per store."""
+    return reports.risk_by_store(risk_report(spark, tables))
+
+
 def latest_risk_per_key(spark: SparkSession, tables: str) -> DataFrame:
     """The serving table reduced to each key's row from the latest run."""
     return serving.latest_risk_per_key(risk_report(spark, tables))

@@ -263,3 +263,10 @@ SELECT store_id, product_id,
        arg_max(expected_stock, forecast_date) AS final_stock
 FROM projection GROUP BY store_id, product_id
 """
+
+RISK_BY_STORE_SQL = """
+SELECT store_id, avg(CAST(stockout_probability AS DOUBLE)) AS avg_stockout_probability,
+       avg(CAST(expected_stock AS DOUBLE)) AS avg_expected_stock,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS products, CAST(count(*) AS BIGINT) AS rows
+FROM risk_report GROUP BY store_id
+"""
