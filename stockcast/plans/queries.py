@@ -434,6 +434,19 @@ def append_risk_serving(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def append_forecast_serving(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast serving rows appended once to an empty SQL table, read back from the table."""
+    root = run_folder(spark, "append_forecast_serving")
+    path = f"{root}/forecast_serving"
+    write_layer(serving.forecast_serving_rows(demand_forecast(spark, tables)), path)
+    url = embedded_database_url()
+    shaped = read_layer(spark, path)
+    append_jdbc(shaped, url, "forecast_serving", DERBY_DRIVER, column_types=jobs.SERVING_KEY_TYPES)
+    return read_jdbc(spark, url, "forecast_serving", DERBY_DRIVER).select(
+        *[F.col(c.upper()).alias(c) for c in shaped.columns]
+    )
+
+
 def publish_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Risk from the saved model's forecast, written as Parquet, sorted CSV and a SQL table."""
     paths, run = _trained(spark, tables, "publish_risk")

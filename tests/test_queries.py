@@ -170,3 +170,25 @@ def test_forecast_risk_within_closed_form_tolerances(spark, tiny):
                 assert abs(row.stockout_probability - expected_p) <= 0.3
             checked += 1
     assert checked > 0
+
+
+def test_forecast_serving_append_reads_back_the_shaped_rows(spark, tiny):
+    served = q.append_forecast_serving(spark, tiny).drop("processed_at")
+    shaped = q.forecast_serving_rows(spark, tiny).drop("processed_at")
+    assert rows_of(served.collect()) == rows_of(shaped.collect())
+
+
+def test_moving_average_projection_matches_brute_force(spark, tiny):
+    """On series without two rows on one date, the run-down is exact: compare with pandas."""
+    last = q.last_28_feature_rows(spark, tiny).select("sale_date", "store_id", "product_id", "moving_avg_7").toPandas()
+    tied = last.groupby(["store_id", "product_id", "sale_date"]).size()
+    tied_series = {k[:2] for k, n in tied.items() if n > 1}
+    clean = last[[(s, p) not in tied_series for s, p in zip(last.store_id, last.product_id)]]
+    clean = clean.sort_values(["store_id", "product_id", "sale_date"])
+    clean = clean.assign(stock=500 - clean.groupby(["store_id", "product_id"])["moving_avg_7"].cumsum())
+    got = q.moving_average_stock_projection(spark, tiny).toPandas()
+    merged = clean.merge(got, on=["sale_date", "store_id", "product_id"])
+    assert len(merged) == len(clean) > 0
+    assert (merged["expected_stock"] - merged["stock"]).abs().max() < 1e-9
+    assert ((merged["stock"] < 0).astype(float) == merged["stockout_probability"]).all()
+    assert (merged["demand_p50"] == merged["moving_avg_7"]).all() and (merged["demand_p95"] == merged["moving_avg_7"]).all()
