@@ -40,6 +40,47 @@ def temporal_cutoff(df: DataFrame, date: str = "sale_date", q: float = 0.8) -> D
     )
 
 
+def split_at_cutoff(df: DataFrame, date: str = "sale_date", q: float = 0.8) -> DataFrame:
+    """Train and test sizes at the exact ``q`` cutoff, as one lazy plan.
+
+    Rows are counted per date once (partially aggregated); the cutoff and
+    both sizes then come from that one-row-per-day table, so nothing goes
+    back to the driver. Two rows, 'train' and 'test', each with the cutoff;
+    an empty input fails the query with a clear error.
+    """
+    frac = Fraction(q).limit_denominator(1_000_000)
+    per_day = df.where(F.col(date).isNotNull()).groupBy(date).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy()
+    running = per_day.withColumns(
+        {
+            "cum": F.sum("n").over(Window.orderBy(date).rowsBetween(Window.unboundedPreceding, 0)),
+            "total": F.sum("n").over(whole),
+        }
+    )
+    reached = F.col("cum") * F.lit(frac.denominator) >= F.col("total") * F.lit(frac.numerator)
+    dated = running.withColumn("cutoff_date", F.min(F.when(reached, F.col(date))).over(whole))
+    sizes = dated.agg(
+        F.coalesce(F.sum(F.when(F.col(date) <= F.col("cutoff_date"), F.col("n"))), F.lit(0)).alias("train"),
+        F.coalesce(F.sum(F.when(F.col(date) > F.col("cutoff_date"), F.col("n"))), F.lit(0)).alias("test"),
+        F.max("cutoff_date").alias("cutoff_date"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    checked = sizes.withColumn(
+        "cutoff_date",
+        F.when(F.col("days") == 0, F.raise_error(F.lit("no labelled rows: cannot place a time cutoff")).cast("date"))
+        .otherwise(F.col("cutoff_date")),
+    )
+    return checked.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("train").alias("split"), F.col("train").alias("rows")),
+                F.struct(F.lit("test").alias("split"), F.col("test").alias("rows")),
+            )
+        ).alias("s"),
+        "cutoff_date",
+    ).select("s.split", F.col("s.rows").cast("bigint").alias("rows"), "cutoff_date")
+
+
 def temporal_cutoff_approx(
     df: DataFrame, date: str = "sale_date", q: float = 0.8, accuracy: int = 10_000
 ) -> DataFrame:
@@ -55,6 +96,16 @@ def temporal_cutoff_approx(
     )
 
 
+def checked_cutoff(df: DataFrame, date: str = "sale_date", q: float = 0.8) -> DataFrame:
+    """:func:`temporal_cutoff` that fails the query with a clear error when there are no rows."""
+    out = temporal_cutoff(df, date, q)
+    return out.withColumn(
+        "cutoff_date",
+        F.when(F.col("rows") == 0, F.raise_error(F.lit("no labelled rows: cannot place a time cutoff")).cast("date"))
+        .otherwise(F.col("cutoff_date")),
+    )
+
+
 def cutoff_value(cutoff: DataFrame) -> datetime.date:
     """The cutoff date of a one-row cutoff frame; fails clearly when there were no rows."""
     row = cutoff.first()

@@ -23,11 +23,7 @@ from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model, regression_metrics
 from stockcast.operators.risk import product_stockout_risk as _product_risk
 from stockcast.operators.risk import stock_projection, stockout_day, stockout_risk
-from stockcast.operators.split import (
-    EmptySplitError,
-    cutoff_value,
-    split_sizes,
-)
+from stockcast.operators.split import EmptySplitError, checked_cutoff, cutoff_value, split_at_cutoff
 from stockcast.operators.split import temporal_cutoff as _cutoff
 from stockcast.operators.split import temporal_cutoff_approx as _cutoff_approx
 from stockcast.operators.split import temporal_split as _split
@@ -233,10 +229,7 @@ def last_28_feature_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def temporal_cutoff(spark: SparkSession, tables: str) -> DataFrame:
     """The exact 80th-percentile date of labelled rows; fails when there are none."""
-    row = _cutoff(labelled(spark, tables)).first()
-    if row["rows"] == 0:
-        raise EmptySplitError("no labelled rows: cannot place a time cutoff")
-    return spark.createDataFrame([row], "cutoff_date date, rows bigint")
+    return checked_cutoff(labelled(spark, tables))
 
 
 def temporal_cutoff_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -251,9 +244,8 @@ def _labelled_layer(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and test sizes at the global cutoff date."""
-    rows = _labelled_layer(spark, tables, "temporal_split")
-    return split_sizes(rows, cutoff_value(_cutoff(rows)))
+    """Train and test sizes at the global cutoff date, from per-day counts in one plan."""
+    return split_at_cutoff(labelled(spark, tables))
 
 
 def baseline_forecast_metrics(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,6 +18,8 @@ from stockcast.operators.model import (
 from stockcast.operators.split import (
     EmptySplitError,
     cutoff_value,
+    checked_cutoff,
+    split_at_cutoff,
     split_sizes,
     temporal_cutoff,
     temporal_cutoff_approx,
@@ -155,3 +157,27 @@ def test_metrics_agree_with_mllib_evaluator(spark):
     for metric in ("rmse", "mae", "r2"):
         theirs = RegressionEvaluator(labelCol="target", predictionCol="prediction", metricName=metric).evaluate(df)
         assert ours[metric] == pytest.approx(theirs, rel=1e-9)
+
+
+def test_one_plan_split_matches_the_two_step_split(spark):
+    rng = random.Random(9)
+    base = datetime.date(2023, 1, 1)
+    for n in (1, 3, 10, 500):
+        dates = [base + datetime.timedelta(days=rng.randrange(40)) for _ in range(n)]
+        df = dated(spark, dates)
+        cutoff = cutoff_value(temporal_cutoff(df))
+        two_step = sorted(tuple(r) for r in split_sizes(df, cutoff).collect())
+        one_plan = sorted(tuple(r) for r in split_at_cutoff(df).collect())
+        assert one_plan == two_step
+
+
+def test_one_plan_split_fails_on_empty_input(spark):
+    with pytest.raises(Exception, match="no labelled rows"):
+        split_at_cutoff(dated(spark, [])).collect()
+
+
+def test_checked_cutoff_is_lazy_and_fails_on_empty_input(spark):
+    row = checked_cutoff(dated(spark, [datetime.date(2023, 1, 2)] * 3)).first()
+    assert (row.cutoff_date, row.rows) == (datetime.date(2023, 1, 2), 3)
+    with pytest.raises(Exception, match="no labelled rows"):
+        checked_cutoff(dated(spark, [])).collect()
