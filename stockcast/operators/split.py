@@ -81,6 +81,55 @@ def split_at_cutoff(df: DataFrame, date: str = "sale_date", q: float = 0.8) -> D
     ).select("s.split", F.col("s.rows").cast("bigint").alias("rows"), "cutoff_date")
 
 
+def holdout_metrics(
+    df: DataFrame,
+    prediction: str,
+    label: str = "target",
+    date: str = "sale_date",
+    q: float = 0.8,
+) -> DataFrame:
+    """RMSE, MAE, R squared and row count of ``prediction`` on the rows after the exact ``q`` cutoff.
+
+    One plan: errors are summed per date (partially aggregated), the cutoff is
+    placed on that one-row-per-day table, and the sums of the later days give
+    the metrics. R squared is ``1 - SSE / SST`` with ``SST`` from the sums of
+    y and y squared, NULL when every test label is equal. An empty test split
+    fails the query with a clear error.
+    """
+    frac = Fraction(q).limit_denominator(1_000_000)
+    e = F.col(prediction) - F.col(label)
+    y = F.col(label)
+    per_day = df.where(F.col(date).isNotNull()).groupBy(date).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(e * e).alias("sse"),
+        F.sum(F.abs(e)).alias("sae"),
+        F.sum(y).alias("sy"),
+        F.sum(y * y).alias("syy"),
+    )
+    whole = Window.partitionBy()
+    running = per_day.withColumns(
+        {
+            "cum": F.sum("n").over(Window.orderBy(date).rowsBetween(Window.unboundedPreceding, 0)),
+            "total": F.sum("n").over(whole),
+        }
+    )
+    reached = F.col("cum") * F.lit(frac.denominator) >= F.col("total") * F.lit(frac.numerator)
+    later = running.withColumn("_cutoff", F.min(F.when(reached, F.col(date))).over(whole)).where(
+        F.col(date) > F.col("_cutoff")
+    )
+    sums = later.agg(*[F.sum(c).alias(c) for c in ("n", "sse", "sae", "sy", "syy")])
+    n = F.coalesce(F.col("n"), F.lit(0))
+    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    return sums.select(
+        F.when(n == 0, F.raise_error(F.lit("the test split is empty: nothing to evaluate")).cast("double"))
+        .otherwise(F.sqrt(F.col("sse") / F.col("n")))
+        .alias("rmse"),
+        (F.col("sae") / F.col("n")).alias("mae"),
+        F.when(sst > F.lit(1e-12) * F.col("syy"), F.lit(1.0) - F.col("sse") / sst).alias("r2"),
+        n.cast("bigint").alias("rows"),
+    )
+
+
 def temporal_cutoff_approx(
     df: DataFrame, date: str = "sale_date", q: float = 0.8, accuracy: int = 10_000
 ) -> DataFrame:

@@ -20,13 +20,11 @@ from stockcast.operators import quality, reports, serving
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
 from stockcast.operators.cleaning import MalformedDateError, quarantine_dates, refine_lenient
 from stockcast.operators.model import feature_importances as _importances
-from stockcast.operators.model import load_model, regression_metrics
+from stockcast.operators.model import load_model
 from stockcast.operators.risk import product_stockout_risk as _product_risk
 from stockcast.operators.risk import stock_projection, stockout_day, stockout_risk
-from stockcast.operators.split import EmptySplitError, checked_cutoff, cutoff_value, split_at_cutoff
-from stockcast.operators.split import temporal_cutoff as _cutoff
+from stockcast.operators.split import checked_cutoff, holdout_metrics, split_at_cutoff
 from stockcast.operators.split import temporal_cutoff_approx as _cutoff_approx
-from stockcast.operators.split import temporal_split as _split
 from stockcast.plans import jobs
 from stockcast.plans.workspace import run_folder
 from stockcast.schemas import SILVER_SCHEMA
@@ -237,12 +235,6 @@ def temporal_cutoff_approx(spark: SparkSession, tables: str) -> DataFrame:
     return _cutoff_approx(labelled(spark, tables), accuracy=10_000)
 
 
-def _labelled_layer(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    path = f"{run_folder(spark, name)}/training_set"
-    write_layer(labelled(spark, tables), path)
-    return read_layer(spark, path)
-
-
 def temporal_split(spark: SparkSession, tables: str) -> DataFrame:
     """Train and test sizes at the global cutoff date, from per-day counts in one plan."""
     return split_at_cutoff(labelled(spark, tables))
@@ -250,12 +242,7 @@ def temporal_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def baseline_forecast_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """RMSE, MAE and R squared of the 7-row moving average as next-day forecast on test rows."""
-    rows = _labelled_layer(spark, tables, "baseline_forecast_metrics")
-    _, test = _split(rows, cutoff_value(_cutoff(rows)))
-    metrics = regression_metrics(test, label="target", prediction="moving_avg_7").first()
-    if metrics["rows"] == 0:
-        raise EmptySplitError("the test split is empty: nothing to evaluate")
-    return spark.createDataFrame([metrics], "rmse double, mae double, r2 double, rows bigint")
+    return holdout_metrics(labelled(spark, tables), prediction="moving_avg_7")
 
 
 # ---------------------------------------------------------------- model

@@ -19,6 +19,7 @@ from stockcast.operators.split import (
     EmptySplitError,
     cutoff_value,
     checked_cutoff,
+    holdout_metrics,
     split_at_cutoff,
     split_sizes,
     temporal_cutoff,
@@ -181,3 +182,26 @@ def test_checked_cutoff_is_lazy_and_fails_on_empty_input(spark):
     assert (row.cutoff_date, row.rows) == (datetime.date(2023, 1, 2), 3)
     with pytest.raises(Exception, match="no labelled rows"):
         checked_cutoff(dated(spark, [])).collect()
+
+
+def test_holdout_metrics_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    base = datetime.date(2023, 1, 1)
+    rows = [(base + datetime.timedelta(days=int(d)), float(y), float(y + e))
+            for d, y, e in zip(rng.integers(0, 50, 2000), rng.integers(0, 30, 2000), rng.normal(0, 2, 2000))]
+    df = spark.createDataFrame(rows, "sale_date date, target double, p double")
+    got = holdout_metrics(df, prediction="p").first()
+    cutoff = brute_cutoff([r[0] for r in rows])
+    test = np.array([(y, p) for d, y, p in rows if d > cutoff])
+    e = test[:, 1] - test[:, 0]
+    y = test[:, 0]
+    assert got.rows == len(test)
+    assert got.rmse == pytest.approx(np.sqrt((e**2).mean()), rel=1e-12)
+    assert got.mae == pytest.approx(np.abs(e).mean(), rel=1e-12)
+    assert got.r2 == pytest.approx(1 - (e**2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-9)
+
+
+def test_holdout_metrics_fail_on_an_empty_test_split(spark):
+    df = spark.createDataFrame([(datetime.date(2023, 1, 1), 1.0, 2.0)] * 4, "sale_date date, target double, p double")
+    with pytest.raises(Exception, match="test split is empty"):
+        holdout_metrics(df, prediction="p").collect()
