@@ -35,7 +35,7 @@ from stockcast.operators.model import (
 )
 from stockcast.operators.risk import stockout_risk
 from stockcast.operators.serving import forecast_serving_rows, risk_serving_rows
-from stockcast.operators.split import EmptySplitError, cutoff_value, temporal_cutoff, temporal_split
+from stockcast.operators.split import EmptySplitError, cutoff_value, split_at_cutoff, temporal_cutoff, temporal_split
 from stockcast.schemas import FEATURE_COLUMNS
 from stockcast.sources.csv import export_csv, read_sales_csv
 from stockcast.sources.jdbc import append_jdbc
@@ -145,19 +145,16 @@ def train_demand_model(
     try:
         write_layer(labelled_rows(read_layer(spark, features_path)), training_path)
         labelled = read_layer(spark, training_path)
-        cutoff = cutoff_value(temporal_cutoff(labelled))
+        sizes = {r["split"]: r for r in split_at_cutoff(labelled).collect()}
+        cutoff = sizes["train"]["cutoff_date"]
         known["cutoff_date"] = cutoff
-        train, test = temporal_split(labelled, cutoff)
-        sizes = labelled.agg(
-            F.count_if(F.col("sale_date") <= F.lit(cutoff)).alias("n_train"),
-            F.count_if(F.col("sale_date") > F.lit(cutoff)).alias("n_test"),
-        ).first()
-        known["n_train"], known["n_test"] = sizes["n_train"], sizes["n_test"]
-        if sizes["n_train"] == 0 or sizes["n_test"] == 0:
+        known["n_train"], known["n_test"] = sizes["train"]["rows"], sizes["test"]["rows"]
+        if known["n_train"] == 0 or known["n_test"] == 0:
             raise EmptySplitError(
                 f"time split at {cutoff} leaves an empty side: "
-                f"{sizes['n_train']} train rows, {sizes['n_test']} test rows"
+                f"{known['n_train']} train rows, {known['n_test']} test rows"
             )
+        train, test = temporal_split(labelled, cutoff)
         model = fit_demand_model(train, trees=trees, depth=depth, seed=seed)
         metrics = checked_metrics(model.transform(test))
         importances = [float(v) for v in model.stages[-1].featureImportances.toArray()]
