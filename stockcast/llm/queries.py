@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm import decontaminate, line_dedup, quality_rules, simhash, source_mix
+from stockcast.llm import (
+    decontaminate,
+    language_id,
+    license_scan,
+    line_dedup,
+    personal_data,
+    quality_rules,
+    simhash,
+    source_mix,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +60,43 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, up to one edited character."""
     return line_dedup.dedup_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under the vocabulary in the folder that TOKENIZER_DIR names."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", token_counts.token_count(F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    base = [kind.name for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(personal_data.listed(*base), 256).alias("base_sha256"),
+        personal_data.listed(*base, personal_data.SECRET.name).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from four fifths of the documents; ``held_out`` marks the others."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = language_id.train(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_id.predicted(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in each document and how much of the best one is there."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", license_scan.find_notices(F.col("text")).alias("notices"))
+    return found.select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("coverage"),
+        "notices",
+    )
