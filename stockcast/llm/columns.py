@@ -25,6 +25,11 @@ def without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
+def has_word(text: Column) -> Column:
+    """True if anything but white space is in the text."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def split_words(text: Column, also_lower: bool = False, separators: str = WHITE_SPACE) -> Column:
     """Runs of characters other than ``separators``; ``also_lower`` lower-cases A to Z only."""
     old, new = separators, " " * len(separators)

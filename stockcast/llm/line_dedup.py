@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.llm.columns import WHITE_SPACE, broadcast_up_to, let, row_key, running, whole_text, without
+from stockcast.llm.columns import broadcast_up_to, has_word, let, row_key, running, whole_text
 
 NEAR_CHARS = 20
 
@@ -25,7 +25,7 @@ NEAR_CHARS = 20
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank: where it stands, its text and a 128-bit key."""
     lines = docs.select(row_key().alias("document"), F.posexplode(F.split(whole_text(), "\n")).alias("line", "text"))
-    return lines.where(without(F.col("text"), WHITE_SPACE) != "").select(
+    return lines.where(has_word(F.col("text"))).select(
         F.struct("document", "line").alias("at"), "text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")
     )
 
@@ -62,14 +62,16 @@ def near_repeats(lines: DataFrame, broadcast_lines: int = 500_000) -> DataFrame:
     long = lines.where(F.length("text") >= NEAR_CHARS)
     halves = long.select("a", "b", F.explode(_halves(F.col("text"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high").select("half")
-    meeting = halves.join(shared, "half", "left_semi").select("a", "b").distinct()
+    meeting = halves.join(broadcast_up_to(shared.checkpoint(), broadcast_lines), "half", "left_semi").select("a", "b").distinct()
     candidates = long.join(broadcast_up_to(meeting.checkpoint(), broadcast_lines), ["a", "b"], "left_semi")
     # After a sort, the ids that Spark hands out keep the order of the lines.
     numbered = (
         candidates.groupBy("a", "b").agg(F.min("at").alias("first"), F.min("text").alias("text"))
         .sort("first").select("a", "b", "text", F.monotonically_increasing_id().alias("id")).checkpoint()
     )
-    variants = numbered.repartition("id").select("id", F.inline(_variants(F.col("text"))))
+    # A fixed number of partitions, since each line grows by its length.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = numbered.repartition(partitions, "id").select("id", F.inline(_variants(F.col("text"))))
     same_hash, same_place = Window.partitionBy("hash"), Window.partitionBy("hash", "place")
     whole = F.col("place") == -1
     pairs = variants.select(
@@ -98,12 +100,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and how many lines each had and lost."""
     lines = F.split(F.col("text"), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    joined = docs.withColumn("_document", row_key()).join(repeated_lines(docs), F.col("_document") == F.col("document"), "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    gone = repeated_lines(docs).toDF("_of", "_gone")
+    joined = docs.withColumn("_document", row_key()).join(gone, F.col("_document") == F.col("_of"), "left")
     left = let(lines, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
     return joined.select(
         *(c for c in docs.columns if c not in ("text", "n_lines", "n_removed")),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
+        F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
     )

@@ -72,7 +72,7 @@ SECRET_WORDS = (
 #: Each looks at a candidate and votes for (1) or against (0) a secret.
 LABELERS: tuple[Callable[[Column], Column], ...] = (
     lambda span: span["text"].rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$|^(?:sk|pk|ghp|xox[a-z])[_-]"),
-    lambda span: span["text"].rlike("(?:[0-9]+[A-Za-z]+){3}"),
+    lambda span: span["text"].rlike("(?<![0-9])(?:[0-9]++[A-Za-z]++){3}"),
     lambda span: F.lower(span["before"]).rlike(f"(?:{'|'.join(SECRET_WORDS)})[^a-z0-9]*$"),
     lambda span: span["before"].rlike("[=:]\\s*[\"']?$"),
 )

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.columns import WHITE_SPACE, covered, let, split_words, whole_text, with_later, without
+from stockcast.llm.columns import WHITE_SPACE, covered, has_word, let, split_words, whole_text, with_later, without
 
 SYMBOLS = "#*$%&|<>"
 DIGITS = "0123456789"
@@ -25,7 +25,7 @@ REPEAT_WINDOW = 5
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: without(line, WHITE_SPACE) != "")
+    return F.filter(F.split(text, "\n"), has_word)
 
 
 def _repeated_starts(grams: Column) -> Column:

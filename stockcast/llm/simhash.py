@@ -168,6 +168,6 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The first document of each group of near copies, with all its columns."""
-    kept = near_copies(docs, shingle_words, max_bits).where("key = first").select("key").distinct()
+    kept = near_copies(docs, shingle_words, max_bits).where("key = first").select(F.col("key").alias("_first")).distinct()
     own = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    return docs.withColumn("_key", own).join(kept, F.col("_key") == F.col("key"), "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return docs.withColumn("_key", own).join(kept, F.col("_key") == F.col("_first"), "left_semi").dropDuplicates(["_key"]).drop("_key")
