@@ -130,3 +130,13 @@ def cleaning_counts(bronze: DataFrame, col: str = "sale_date", units: str = "uni
         F.count_if(good_date & ~F.coalesce(good_units, F.lit(False))).alias("rows_bad_units"),
         F.count_if(good_date & F.coalesce(good_units, F.lit(False))).alias("rows_out"),
     )
+
+
+def latest_deliveries(silver: DataFrame, sale: tuple[str, ...] = ("sale_date", "store_id", "product_id")) -> DataFrame:
+    """One row per sale: of its latest extract, the row with most units.
+
+    ``max`` over whole rows lets each task keep one row per sale before the shuffle.
+    """
+    others = [c for c in silver.columns if c not in (*sale, "extract_file", "units")]
+    latest = silver.groupBy(*sale).agg(F.max(F.struct("extract_file", "units", *others)).alias("row"))
+    return latest.select(*sale, "row.*").select(silver.columns)

@@ -36,36 +36,6 @@ def series_window(
     return Window.partitionBy(*keys).orderBy(*series_order(df, order, tiebreak))
 
 
-def lag_features(
-    df: DataFrame,
-    value: str = "units",
-    keys: Sequence[str] = SERIES_KEYS,
-    order: str = "sale_date",
-    lags: Sequence[int] = (1, 7),
-) -> DataFrame:
-    """The value ``k`` rows earlier in the series, as ``lag_k``."""
-    w = series_window(df, keys, order)
-    return df.withColumns({f"lag_{k}": F.lag(value, k).over(w) for k in lags})
-
-
-def moving_average(
-    df: DataFrame,
-    value: str = "units",
-    keys: Sequence[str] = SERIES_KEYS,
-    order: str = "sale_date",
-    size: int = 7,
-    name: str | None = None,
-) -> DataFrame:
-    """Mean of the current row and up to ``size - 1`` rows before it."""
-    w = series_window(df, keys, order).rowsBetween(-(size - 1), Window.currentRow)
-    return df.withColumn(name or f"moving_avg_{size}", F.avg(value).over(w))
-
-
-def calendar_features(df: DataFrame, date: str = "sale_date") -> DataFrame:
-    """``day_of_week`` (1 Sunday to 7 Saturday) and ``month`` (1 to 12)."""
-    return df.withColumns({"day_of_week": F.dayofweek(date), "month": F.month(date)})
-
-
 def weekend_flag(df: DataFrame, date: str = "sale_date", name: str = "is_weekend") -> DataFrame:
     """1 on Saturday and Sunday, else 0."""
     return df.withColumn(name, F.dayofweek(date).isin(1, 7).cast("int"))

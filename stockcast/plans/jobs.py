@@ -11,9 +11,16 @@ is replaced as a whole.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stockcast.functions.decimals import fixed_decimal
 
 from stockcast.operators.cleaning import (
     add_audit_columns,
@@ -22,7 +29,7 @@ from stockcast.operators.cleaning import (
     cleaning_counts,
     refine_lenient,
 )
-from stockcast.operators.features import build_features, labelled_rows
+from stockcast.operators.features import add_revenue, build_features, labelled_rows, series_order
 from stockcast.operators.model import (
     checked_metrics,
     fit_demand_model,
@@ -34,14 +41,17 @@ from stockcast.operators.model import (
 )
 from stockcast.operators.risk import stockout_risk
 from stockcast.operators.serving import forecast_serving_rows, risk_serving_rows
-from stockcast.operators.split import EmptySplitError, cutoff_value, split_at_cutoff, temporal_cutoff, temporal_split
-from stockcast.schemas import FEATURE_COLUMNS
+from stockcast.operators.split import EmptySplitError, split_at_cutoff, temporal_split
+from stockcast.plans.workspace import working_folder
+from stockcast.schemas import FEATURE_COLUMNS, SERIES_KEYS
 from stockcast.sources.csv import export_csv, read_sales_csv
 from stockcast.sources.jdbc import append_jdbc
 from stockcast.sources.layers import read_landing, read_layer, write_layer
 
 # SQL types for the string keys of the serving tables.
 SERVING_KEY_TYPES = "product_id VARCHAR(50), store_id VARCHAR(50)"
+# Connections that one job opens to the serving database at a time.
+JDBC_CONNECTIONS = 8
 
 
 def ingest_bronze(
@@ -61,28 +71,51 @@ def ingest_bronze(
     write_layer(add_audit_columns(raw, source=source), dst)
 
 
-def refine_silver(spark: SparkSession, src: str, dst: str) -> DataFrame:
+def _stored(report: DataFrame, path: str | None) -> DataFrame:
+    """``report`` as written to ``path``, or as it is without one."""
+    if not path:
+        return report
+    write_layer(report, path)
+    return read_layer(report.sparkSession, path)
+
+
+def refine_silver(spark: SparkSession, src: str, dst: str, counts_path: str | None = None) -> DataFrame:
     """Strict cleaning: any malformed date fails the run before anything is written.
 
-    Returns the row counts before and after cleaning.
+    Returns the row counts before and after cleaning, and writes them to ``counts_path``.
     """
     bronze = read_layer(spark, src)
     check_dates(bronze)
     write_layer(clean_sales(bronze, on_error="raise"), dst)
     counts = (bronze.count(), read_layer(spark, dst).count())
-    return spark.createDataFrame([counts], "rows_in bigint, rows_out bigint")
+    report = spark.createDataFrame([counts], "rows_in bigint, rows_out bigint")
+    return _stored(report, counts_path)
 
 
-def refine_silver_lenient(spark: SparkSession, src: str, dst: str, quarantine: str) -> DataFrame:
+def refine_silver_lenient(
+    spark: SparkSession, src: str, dst: str, quarantine: str, counts_path: str | None = None
+) -> DataFrame:
     """Clean bronze into silver, setting rows with a bad date aside in ``quarantine``.
 
-    Returns the cleaning counts (rows in, bad dates, bad units, rows out).
+    Returns the cleaning counts (rows in, bad dates, bad units, rows out), and writes them to ``counts_path``.
     """
     bronze = read_layer(spark, src)
     silver, bad = refine_lenient(bronze)
     write_layer(silver, dst)
     write_layer(bad, quarantine)
-    return cleaning_counts(bronze)
+    return _stored(cleaning_counts(bronze), counts_path)
+
+
+def backfill_archive(spark: SparkSession, archive: DataFrame, silver: DataFrame, history_path: str) -> DataFrame:
+    """Write the clean sales history: strictly cleaned archive rows, with their revenue, and silver rows.
+
+    The whole history is replaced, so a rerun adds nothing twice; a malformed archive date fails the run
+    before anything is written. Returns the archive's row counts before and after cleaning.
+    """
+    check_dates(archive)
+    older = add_revenue(clean_sales(archive, on_error="raise"))
+    write_layer(older.unionByName(silver.select(older.columns)), history_path)
+    return archive.agg(F.count("*").alias("rows_in"), F.count_if(F.col("units") >= 0).alias("rows_out"))
 
 
 def publish_features(spark: SparkSession, src: str, dst: str) -> None:
@@ -98,84 +131,100 @@ class TrainingRun:
     model_path: str
 
 
-def _report_schema() -> str:
-    return (
-        "model string, num_trees int, max_depth int, seed int, cutoff_date date, "
-        "n_train bigint, n_test bigint, features string, rmse double, mae double, r2 double, "
-        "importances array<double>, model_path string, status string"
-    )
+REPORT_SCHEMA = (
+    "model string, num_trees int, max_depth int, seed int, cutoff_date date, "
+    "n_train bigint, n_test bigint, features string, rmse double, mae double, r2 double, "
+    "importances array<double>, model_path string, status string"
+)
+RUN_LOG_SCHEMA = (
+    "model string, run_id string, status string, started_at timestamp, ended_at timestamp, num_trees int, "
+    "max_depth int, seed int, features string, cutoff_date date, n_train bigint, n_test bigint, rmse double, "
+    "mae double, r2 double, model_path string"
+)
 
 
-def train_demand_model(
+def _row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.createDataFrame([tuple(values.get(name) for name in names)], schema)
+
+
+def _train(
     spark: SparkSession,
+    settings: dict,
+    fit: Callable[[DataFrame], PipelineModel],
     features_path: str,
     model_path: str,
     training_path: str,
-    trees: int = 20,
-    depth: int = 5,
-    seed: int = 42,
-    run_log: str | None = None,
-) -> TrainingRun:
-    """Label, split at the exact 80th-percentile date, fit the forest, evaluate, save.
-
-    The labelled set is written once to ``training_path`` so the cutoff, the
-    fit and the evaluation read it instead of recomputing the series windows.
-    The report row records parameters, split sizes, metrics, importances,
-    the model path and 'FINISHED'. On any error a 'FAILED' row with what was
-    known is appended to ``run_log`` (when given) and the error is raised
-    again; a finished run's row is appended there too.
-    """
-    known: dict = {"cutoff_date": None, "n_train": None, "n_test": None}
-
-    def report(status, metrics=None, importances=None):
-        row = (
-            "random_forest", trees, depth, seed, known["cutoff_date"], known["n_train"], known["n_test"],
-            ",".join(FEATURE_COLUMNS),
-            metrics["rmse"] if metrics else None,
-            metrics["mae"] if metrics else None,
-            metrics["r2"] if metrics else None,
-            importances, model_path, status,
-        )
-        frame = spark.createDataFrame([row], _report_schema())
-        if run_log:
-            frame.write.mode("append").parquet(run_log)
-        return frame
+    run_log: str | None,
+) -> tuple[dict, PipelineModel]:
+    """Label, split at the exact 80th-percentile date, fit, evaluate on the later rows, save.
 
+    The labelled set is written once to ``training_path``, so the cutoff, the fit and the evaluation read
+    it instead of recomputing the series windows. Every run appends one row to ``run_log`` when given; a
+    failed one is logged with what was known, and its error is raised again.
+    """
+    run = {
+        **settings, "run_id": uuid.uuid4().hex, "status": "FAILED", "features": ",".join(FEATURE_COLUMNS),
+        "started_at": datetime.now(timezone.utc),
+    }
     try:
         write_layer(labelled_rows(read_layer(spark, features_path)), training_path)
         labelled = read_layer(spark, training_path)
         sizes = {r["split"]: r for r in split_at_cutoff(labelled).collect()}
-        cutoff = sizes["train"]["cutoff_date"]
-        known["cutoff_date"] = cutoff
-        known["n_train"], known["n_test"] = sizes["train"]["rows"], sizes["test"]["rows"]
-        if known["n_train"] == 0 or known["n_test"] == 0:
+        run["cutoff_date"] = sizes["train"]["cutoff_date"]
+        run["n_train"], run["n_test"] = sizes["train"]["rows"], sizes["test"]["rows"]
+        if run["n_train"] == 0 or run["n_test"] == 0:
             raise EmptySplitError(
-                f"time split at {cutoff} leaves an empty side: "
-                f"{known['n_train']} train rows, {known['n_test']} test rows"
+                f"time split at {run['cutoff_date']} leaves an empty side: "
+                f"{run['n_train']} train rows, {run['n_test']} test rows"
             )
-        train, test = temporal_split(labelled, cutoff)
-        model = fit_demand_model(train, trees=trees, depth=depth, seed=seed)
+        train, test = temporal_split(labelled, run["cutoff_date"])
+        model = fit(train)
         metrics = checked_metrics(model.transform(test))
-        importances = [float(v) for v in model.stages[-1].featureImportances.toArray()]
         save_model(model, model_path)
-        return TrainingRun(report("FINISHED", metrics, importances), model_path)
-    except Exception:
-        report("FAILED")
-        raise
+        run |= {name: metrics[name] for name in ("rmse", "mae", "r2")} | {"model_path": model_path, "status": "FINISHED"}
+        return run, model
+    finally:
+        run["ended_at"] = datetime.now(timezone.utc)
+        if run_log:
+            _row(spark, run, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log)
+
+
+def train_demand_model(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    training_path: str,
+    trees: int = 20,
+    depth: int = 5,
+    seed: int = 42,
+    run_log: str | None = None,
+) -> TrainingRun:
+    """Train and save the demand forest; the report row has settings, split sizes, metrics and importances."""
+    settings = {"model": "random_forest", "num_trees": trees, "max_depth": depth, "seed": seed}
+    fit = lambda train: fit_demand_model(train, trees=trees, depth=depth, seed=seed)
+    run, model = _train(spark, settings, fit, features_path, model_path, training_path, run_log)
+    importances = [float(v) for v in model.stages[-1].featureImportances.toArray()]
+    return TrainingRun(_row(spark, run | {"importances": importances}, REPORT_SCHEMA), model_path)
 
 
 def train_linear_demand_model(
-    spark: SparkSession, features_path: str, model_path: str, training_path: str
+    spark: SparkSession, features_path: str, model_path: str, training_path: str, run_log: str | None = None
 ) -> DataFrame:
     """Least-squares alternative to the forest on the same split; returns its coefficients."""
-    write_layer(labelled_rows(read_layer(spark, features_path)), training_path)
-    labelled = read_layer(spark, training_path)
-    train, _ = temporal_split(labelled, cutoff_value(temporal_cutoff(labelled)))
-    model = fit_linear_demand_model(train)
-    save_model(model, model_path)
+    _, model = _train(
+        spark, {"model": "linear_regression"}, fit_linear_demand_model, features_path, model_path, training_path, run_log
+    )
     return linear_coefficients(spark, model)
 
 
+def latest_runs(log: DataFrame) -> DataFrame:
+    """Each model's latest run by start time, finished or failed."""
+    others = [c for c in log.columns if c not in ("model", "started_at")]
+    latest = log.groupBy("model").agg(F.max(F.struct("started_at", *others)).alias("run"))
+    return latest.select("model", "run.*").select(log.columns)
+
+
 def score_demand(spark: SparkSession, features_path: str, model_path: str) -> DataFrame:
     """Expected demand for every feature row from the saved model."""
     return predict_demand(load_model(model_path), read_layer(spark, features_path))
@@ -205,22 +254,38 @@ def publish_risk(
     initial_stock: float = 500.0,
     seed: int = 42,
 ) -> RiskOutputs:
-    """Score features, simulate stockout risk, write Parquet, a sorted CSV and the serving table.
+    """Score features, simulate stockout risk, write Parquet, sorted CSV files and the serving table.
+
+    A series can have several sales on one date, re-sent or corrected. Each gets its place in the series, so
+    all count, in one order on any cluster.
 
-    The risk is computed once and written as Parquet; the CSV and the
-    serving table are then made from that file, so the three outputs agree.
+    The risk is computed once into a working folder together with its serving values. One that does not fit
+    its type fails the run there, before any output is replaced, and all three outputs agree. Stock runs
+    down over the whole history here, so the serving table holds it with more digits than a forecast needs.
     """
-    forecast = score_demand(spark, features_path, model_path).withColumnRenamed("sale_date", "forecast_date")
+    features = read_layer(spark, features_path)
+    order = [*series_order(features), "lag_1", "lag_7", "moving_avg_7"]
+    place = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy(*order))
+    placed = features.withColumn("series_place", place)
+    keys = ("sale_date", "store_id", "product_id", "series_place")
+    forecast = predict_demand(load_model(model_path), placed, keys=keys).withColumnRenamed("sale_date", "forecast_date")
     risk = stockout_risk(
-        forecast, scenarios=scenarios, volatility=volatility, initial_stock=initial_stock, seed=seed
+        forecast, scenarios=scenarios, volatility=volatility, initial_stock=initial_stock, seed=seed,
+        tiebreak="series_place", dedupe=False,
     )
-    write_layer(risk, risk_path)
-    written = read_layer(spark, risk_path)
-    export_csv(written, csv_path, order_by=["product_id", "forecast_date", "store_id"])
-    if jdbc_url:
-        append_jdbc(
-            risk_serving_rows(written), jdbc_url, table, jdbc_properties, column_types=SERVING_KEY_TYPES
+    with working_folder(spark, "publish_risk") as work:
+        checked = risk.withColumn("served_stock", fixed_decimal("expected_stock", 18, 4)).withColumns(
+            {f"served_{c}": fixed_decimal(c, 10, 4) for c in ("demand_p50", "demand_p95")}
         )
+        write_layer(checked, work)
+        written = read_layer(spark, work).select(risk.columns)
+        write_layer(written, risk_path)
+        export_csv(written, csv_path, order_by=["product_id", "forecast_date", "store_id"], single_file=False)
+        if jdbc_url:
+            append_jdbc(
+                risk_serving_rows(written, stock_digits=18), jdbc_url, table, jdbc_properties,
+                column_types=SERVING_KEY_TYPES, num_partitions=JDBC_CONNECTIONS,
+            )
     return RiskOutputs(risk_path, csv_path, jdbc_url, table if jdbc_url else None)
 
 
@@ -239,7 +304,8 @@ def publish_forecast(
     """
     forecast = score_demand(spark, features_path, model_path).withColumnRenamed("sale_date", "forecast_date")
     append_jdbc(
-        forecast_serving_rows(forecast), jdbc_url, table, jdbc_properties, column_types=SERVING_KEY_TYPES
+        forecast_serving_rows(forecast), jdbc_url, table, jdbc_properties,
+        column_types=SERVING_KEY_TYPES, num_partitions=JDBC_CONNECTIONS,
     )
 
 
@@ -263,6 +329,7 @@ def run_sales_to_risk(
     fmt: str = "parquet",
     jdbc_url: str | None = None,
     table: str = "stockout_risk_report",
+    jdbc_properties: dict | None = None,
 ) -> FlowOutputs:
     """Landing to bronze, silver, features, trained model and published risk, in order.
 
@@ -274,7 +341,7 @@ def run_sales_to_risk(
     publish_features(spark, paths["silver"], paths["features"])
     training = train_demand_model(spark, paths["features"], paths["model"], paths["training_set"])
     risk = publish_risk(
-        spark, paths["features"], paths["model"], paths["risk"], f"{root}/risk_csv", jdbc_url, table
+        spark, paths["features"], paths["model"], paths["risk"], f"{root}/risk_csv", jdbc_url, table, jdbc_properties
     )
     return FlowOutputs(
         paths["bronze"], paths["silver"], paths["quarantine"], paths["features"], paths["model"], risk, training

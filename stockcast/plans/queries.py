@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockcast.operators import features as feat
 from stockcast.operators import quality, reports, serving
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
-from stockcast.operators.cleaning import MalformedDateError, quarantine_dates, refine_lenient
+from stockcast.operators.cleaning import MalformedDateError, latest_deliveries, quarantine_dates, refine_lenient
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model
 from stockcast.operators.risk import product_stockout_risk as _product_risk
@@ -115,7 +115,7 @@ def refine_silver(spark: SparkSession, tables: str) -> DataFrame:
     root = run_folder(spark, "refine_silver")
     jobs.ingest_bronze(spark, f"{tables}/sales_landing.parquet", f"{root}/bronze")
     try:
-        jobs.refine_silver(spark, f"{root}/bronze", f"{root}/silver")
+        jobs.refine_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/silver_counts")
     except MalformedDateError as error:
         print(f"strict cleaning run failed, nothing written: {error}", file=sys.stderr)
         return spark.createDataFrame([], SILVER_SCHEMA)
@@ -126,7 +126,7 @@ def refine_silver_lenient(spark: SparkSession, tables: str) -> DataFrame:
     """Silver cleaning that quarantines rows with a missing or malformed date."""
     root = run_folder(spark, "refine_silver_lenient")
     jobs.ingest_bronze(spark, f"{tables}/sales_landing.parquet", f"{root}/bronze")
-    jobs.refine_silver_lenient(spark, f"{root}/bronze", f"{root}/silver", f"{root}/quarantine")
+    jobs.refine_silver_lenient(spark, f"{root}/bronze", f"{root}/silver", f"{root}/quarantine", f"{root}/silver_counts")
     return read_layer(spark, f"{root}/silver")
 
 
@@ -408,7 +408,7 @@ def append_risk_serving(spark: SparkSession, tables: str) -> DataFrame:
     write_layer(serving.risk_serving_rows(stockout_risk(demand_forecast(spark, tables))), path)
     url = embedded_database_url()
     append_jdbc(read_layer(spark, path), url, "risk_serving", DERBY_DRIVER, column_types=jobs.SERVING_KEY_TYPES)
-    return read_jdbc(spark, url, "risk_serving", DERBY_DRIVER).select(
+    return read_jdbc(spark, url, "risk_serving", DERBY_DRIVER, split_by="risk_date").select(
         *[F.col(c.upper()).alias(c) for c in read_layer(spark, path).columns]
     )
 
@@ -421,7 +421,7 @@ def append_forecast_serving(spark: SparkSession, tables: str) -> DataFrame:
     url = embedded_database_url()
     shaped = read_layer(spark, path)
     append_jdbc(shaped, url, "forecast_serving", DERBY_DRIVER, column_types=jobs.SERVING_KEY_TYPES)
-    return read_jdbc(spark, url, "forecast_serving", DERBY_DRIVER).select(
+    return read_jdbc(spark, url, "forecast_serving", DERBY_DRIVER, split_by="forecast_date").select(
         *[F.col(c.upper()).alias(c) for c in shaped.columns]
     )
 
@@ -444,11 +444,38 @@ def publish_risk(spark: SparkSession, tables: str) -> DataFrame:
 def run_sales_to_risk(spark: SparkSession, tables: str) -> DataFrame:
     """The whole flow, landing to published risk, each step reading the previous layer."""
     out = jobs.run_sales_to_risk(
-        spark, f"{tables}/sales_landing.parquet", run_folder(spark, "run_sales_to_risk")
+        spark, f"{tables}/sales_landing.parquet", run_folder(spark, "run_sales_to_risk"),
+        jdbc_url=embedded_database_url(), jdbc_properties=DERBY_DRIVER,
     )
     return read_layer(spark, out.risk.parquet)
 
 
+def training_run_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest logged run of the forest and of the linear model, after training both."""
+    paths = _layers(spark, tables, "training_run_log")
+    log = f"{paths['root']}/training_runs"
+    jobs.train_demand_model(spark, paths["features"], paths["model"], paths["training_set"], run_log=log)
+    jobs.train_linear_demand_model(spark, paths["features"], f"{paths['model']}_linear", paths["training_set"], run_log=log)
+    return jobs.latest_runs(read_layer(spark, log))
+
+
+def apply_sales_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean sales with only the latest delivered version of each."""
+    return latest_deliveries(silver_rows(spark, tables))
+
+
+def backfill_sales_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean sales history with the older archive loaded in front of it."""
+    path = f"{run_folder(spark, 'sales_history')}/history"
+    jobs.backfill_archive(spark, spark.read.parquet(f"{tables}/sales_archive.parquet"), silver_rows(spark, tables), path)
+    return read_layer(spark, path)
+
+
+def risk_change_since_last_run(spark: SparkSession, tables: str) -> DataFrame:
+    """How each key's stockout risk moved between the last two runs of the serving table."""
+    return serving.risk_change_since_last_run(risk_report(spark, tables))
+
+
 # ---------------------------------------------------------------- reports
 
 

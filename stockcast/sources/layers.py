@@ -9,38 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast.schemas import LANDING_SCHEMA, SERIES_KEYS
 
 
-def spread_input(
-    df: DataFrame, min_partitions: int | None = None, keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks when the scan yields fewer.
-
-    A landing drop of a few large unsplittable files would otherwise put all
-    per-row cleaning on a few tasks. Rows are hash-partitioned by ``keys``
-    (by default the series keys, which the feature window needs anyway, so
-    the spread replaces that window's shuffle instead of adding one). With
-    many input files (the normal case) nothing changes. The default
-    ``min_partitions`` is the session's default parallelism.
-    """
-    spark = df.sparkSession
-    try:
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect) plan the scan remotely.
-        return df
-    if have >= wanted:
-        return df
-    return df.repartition(max(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
-
-
-def read_landing(
-    spark: SparkSession, path: str, schema=LANDING_SCHEMA, min_partitions: int | None = None
-) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema=LANDING_SCHEMA, partitions: int | None = None) -> DataFrame:
     """The raw sales table stored as Parquet, read with its declared column types.
 
-    See :func:`spread_input` for ``min_partitions``.
+    ``partitions`` spreads the rows by series over so many tasks, for a landing drop of few large files that
+    cannot be split. The feature windows then need no shuffle of their own.
     """
-    return spread_input(spark.read.schema(schema).parquet(path), min_partitions)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.repartition(partitions, *SERIES_KEYS) if partitions else rows
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:

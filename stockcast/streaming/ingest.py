@@ -49,7 +49,7 @@ def stream_bronze(
     """
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if fmt == "csv":
-        reader = reader.options(**csv_reader_options())
+        reader = reader.options(**csv_reader_options()).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.format(fmt).load(landing)

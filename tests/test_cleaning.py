@@ -21,22 +21,20 @@ def landing_rows(spark, rows):
 
 
 RAW = [
-    ("2023-01-01", "T1", "P1", 5, 10.0, 0, "Electronica", 50.0, "e1.csv"),
-    ("2023-01-02", "T1", "P1", 0, 10.0, 0, None, 0.0, "e1.csv"),
-    ("2023-01-03", "T1", "P1", -3, 10.0, 0, "Electronica", -30.0, "e1.csv"),
-    ("2023-01-04", "T1", "P2", 8, 5.0, 1, "Ropa", 40.0, "e2.csv"),
+    ("2024-02-28", "T31", "P90", 12, 1.5, 1, "garden", 17.0, "a.csv"),
+    ("2024-02-29", "T31", "P90", -1, 1.5, 0, None, -1.5, "a.csv"),
+    ("2024-03-01", "T32", "P90", 0, None, 0, None, None, "b.csv"),
+    ("2024-03-02", "T32", "P91", 7, 3.0, None, "tools", 21.0, "b.csv"),
 ]
 
 
 def test_strict_cleaning_types_date_fills_category_and_drops_negatives(spark):
-    out = clean_sales(landing_rows(spark, RAW)).orderBy("sale_date").collect()
-    assert dict(clean_sales(landing_rows(spark, RAW)).dtypes)["sale_date"] == "date"
-    assert [r.units for r in out] == [5, 0, 8]
-    assert out[1].category == MISSING_CATEGORY == "Sin Categoria"
-    assert out[2].asDict() == {
-        "sale_date": datetime.date(2023, 1, 4), "store_id": "T1", "product_id": "P2", "units": 8,
-        "unit_price": 5.0, "on_promo": 1, "category": "Ropa", "revenue": 40.0, "extract_file": "e2.csv",
-    }
+    silver = clean_sales(landing_rows(spark, RAW))
+    assert dict(silver.dtypes)["sale_date"] == "date"
+    first, second, third = silver.orderBy("sale_date").collect()
+    assert (first.sale_date, first.units, first.category) == (datetime.date(2024, 2, 28), 12, "garden")
+    assert tuple(second) == (datetime.date(2024, 3, 1), "T32", "P90", 0, None, 0, MISSING_CATEGORY, None, "b.csv")
+    assert (third.product_id, third.on_promo, third.revenue) == ("P91", None, 21.0)
 
 
 def test_null_units_dropped_and_text_kept_as_is(spark):
