@@ -81,10 +81,10 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("many_symbols", lambda m: 10 * m("n_symbols") > m("word_chars")),
+    Rule("more_symbols_than_words", lambda m: m("n_symbols") > m("n_words")),
     Rule("mostly_digits", lambda m: 2 * m("n_digits") > m("word_chars")),
     Rule("very_short_words", lambda m: m("word_chars") < 2 * m("n_words")),
-    Rule("repeated_lines", lambda m: 100 * m("n_dup_lines") > 30 * m("n_lines")),
+    Rule("mostly_repeated_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
 )
 
 
