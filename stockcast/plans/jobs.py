@@ -30,6 +30,7 @@ from stockcast.operators.cleaning import (
     refine_lenient,
 )
 from stockcast.operators.features import add_revenue, build_features, labelled_rows, series_order
+from stockcast.operators.horizon import forecast_ahead
 from stockcast.operators.model import (
     checked_metrics,
     fit_demand_model,
@@ -289,24 +290,31 @@ def publish_risk(
     return RiskOutputs(risk_path, csv_path, jdbc_url, table if jdbc_url else None)
 
 
+def forecast_demand(spark: SparkSession, silver_path: str, model_path: str, days: int = 28) -> DataFrame:
+    """The saved model's forecast for the ``days`` after the sales history ends."""
+    return forecast_ahead(read_layer(spark, silver_path), load_model(model_path), days)
+
+
 def publish_forecast(
     spark: SparkSession,
-    features_path: str,
+    silver_path: str,
     model_path: str,
     jdbc_url: str,
     table: str = "demand_forecast_report",
     jdbc_properties: dict | None = None,
 ) -> None:
-    """Append the saved model's demand forecast to the forecast serving table.
+    """Append the saved model's forecast of the next 28 days to the forecast serving table.
 
-    Rows carry ``predicted_demand`` as decimal(10,4) and one processing time
-    for the run; the table only ever grows.
+    Rows carry ``predicted_demand`` as decimal(10,4) and one processing time for the run. They are computed
+    once, into a working folder, so a value that does not fit fails the run before anything is appended. The
+    table only ever grows.
     """
-    forecast = score_demand(spark, features_path, model_path).withColumnRenamed("sale_date", "forecast_date")
-    append_jdbc(
-        forecast_serving_rows(forecast), jdbc_url, table, jdbc_properties,
-        column_types=SERVING_KEY_TYPES, num_partitions=JDBC_CONNECTIONS,
-    )
+    with working_folder(spark, "publish_forecast") as work:
+        write_layer(forecast_serving_rows(forecast_demand(spark, silver_path, model_path)), work)
+        append_jdbc(
+            read_layer(spark, work), jdbc_url, table, jdbc_properties,
+            column_types=SERVING_KEY_TYPES, num_partitions=JDBC_CONNECTIONS,
+        )
 
 
 @dataclass

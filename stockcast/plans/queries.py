@@ -12,22 +12,24 @@ from __future__ import annotations
 import sys
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators import features as feat
 from stockcast.operators import quality, reports, serving
+from stockcast.operators.backtest import backtest_models
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
 from stockcast.operators.cleaning import MalformedDateError, latest_deliveries, quarantine_dates, refine_lenient
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model
+from stockcast.operators.replenishment import replenishment_plan as _replenishment
 from stockcast.operators.risk import product_stockout_risk as _product_risk
 from stockcast.operators.risk import stock_projection, stockout_day, stockout_risk
 from stockcast.operators.split import checked_cutoff, holdout_metrics, split_at_cutoff
 from stockcast.operators.split import temporal_cutoff_approx as _cutoff_approx
 from stockcast.plans import jobs
 from stockcast.plans.workspace import run_folder
-from stockcast.schemas import SILVER_SCHEMA
+from stockcast.schemas import FORECAST_SERVING_SCHEMA, SILVER_SCHEMA
 from stockcast.sources.csv import csv_reader_options, export_csv, read_sales_csv, restore_empty_text, write_sales_csv
 from stockcast.sources.jdbc import append_jdbc, read_jdbc
 from stockcast.sources.layers import read_landing, read_layer, sample_layer, write_layer
@@ -273,9 +275,40 @@ def train_linear_demand_model(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def forecast_next_28_days(spark: SparkSession, tables: str) -> DataFrame:
+    """The trained forest's demand forecast for the 28 days after the sales history ends."""
+    paths, run = _trained(spark, tables, "forecast_next_28_days")
+    return jobs.forecast_demand(spark, paths["silver"], run.model_path)
+
+
+def publish_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The forecast of the next 28 days appended to an empty SQL table, read back from the table."""
+    paths, run = _trained(spark, tables, "publish_forecast")
+    url = embedded_database_url()
+    jobs.publish_forecast(spark, paths["silver"], run.model_path, url, "forecast_serving", DERBY_DRIVER)
+    served = read_jdbc(spark, url, "forecast_serving", DERBY_DRIVER, split_by="forecast_date")
+    return served.select(*[F.col(c.upper()).alias(c) for c in FORECAST_SERVING_SCHEMA.names])
+
+
+def backtest_demand_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of the forest, the linear model and the moving average on every past quarter."""
+    path = f"{run_folder(spark, 'backtest_demand_models')}/labelled"
+    write_layer(labelled(spark, tables), path)
+    return backtest_models(read_layer(spark, path))
+
+
 # ---------------------------------------------------------------- risk
 
 
+def replenishment_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Per store and product: when stock runs out, how likely, how much to order and by when."""
+    return _replenishment(
+        demand_forecast(spark, tables),
+        spark.read.parquet(f"{tables}/stock_on_hand.parquet"),
+        spark.read.parquet(f"{tables}/scheduled_deliveries.parquet"),
+    )
+
+
 def forecast_stockout_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Monte Carlo stockout risk per store, product and date from the demand forecast."""
     return stockout_risk(demand_forecast(spark, tables))
@@ -323,16 +356,15 @@ def _sequenced_labelled(spark: SparkSession, tables: str) -> DataFrame:
     return rows.withColumn("row_seq", F.row_number().over(feat.series_window(rows)))
 
 
-def _sequenced_layer(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Labelled rows with their place in the series, written once as a layer.
+def _sequenced_layer(spark: SparkSession, tables: str, name: str, only: Column | None = None) -> DataFrame:
+    """Labelled rows (those meeting ``only``) with their place in the series, written once as a layer.
 
     The shared-stock simulation reads its input in three branches; reading a
     written layer keeps each from recomputing the cleaning and series windows.
     """
     path = f"{run_folder(spark, name)}/labelled"
-    write_layer(
-        _sequenced_labelled(spark, tables).select("product_id", "sale_date", "store_id", "row_seq", "target"), path
-    )
+    rows = _sequenced_labelled(spark, tables).select("product_id", "sale_date", "store_id", "row_seq", "target")
+    write_layer(rows if only is None else rows.where(only), path)
     return read_layer(spark, path)
 
 
@@ -344,13 +376,14 @@ def product_stockout_risk(spark: SparkSession, tables: str) -> DataFrame:
 def product_risk_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Stockout probability and expected stock by date for the smallest product id.
 
-    Products do not share stock, so only that product's rows are simulated.
+    Products do not share stock, so only that product's rows are written and simulated; the filter on it
+    reaches the scan, below the series windows.
     """
-    rows = _sequenced_layer(spark, tables, "product_risk_curve")
-    first = rows.agg(F.min("product_id")).first()[0]
+    first = labelled(spark, tables).agg(F.min("product_id")).first()[0]
     if first is None:
         return spark.createDataFrame([], "sale_date date, stockout_probability double, expected_stock double")
-    return reports.product_risk_curve(_product_risk(rows.where(F.col("product_id") == first)), first)
+    rows = _sequenced_layer(spark, tables, "product_risk_curve", only=F.col("product_id") == first)
+    return reports.product_risk_curve(_product_risk(rows), first)
 
 
 def product_sample(spark: SparkSession, tables: str) -> DataFrame:
