@@ -98,18 +98,21 @@ def duplicate_sale_keys(raw: DataFrame) -> DataFrame:
     """Sales keys held by two or more rows, with how much the copies disagree.
 
     The key is the exact text of date, store and product; a NULL date is a
-    value of its own.
+    value of its own. Few keys repeat, so distinct values are counted only for
+    the rows of those that do. As one struct, a key with NULLs equals itself.
     """
-    return (
-        raw.groupBy(*SALE_KEY)
+    keyed = raw.select(F.struct(*SALE_KEY).alias("key"), "units", "extract_file")
+    repeated = keyed.groupBy("key").count().where("count >= 2").select("key")
+    counts = (
+        keyed.join(repeated, "key", "left_semi")
+        .groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("units").alias("distinct_units"),
             F.count_distinct("extract_file").alias("extract_files"),
         )
-        .where(F.col("rows") >= 2)
-        .select(*SALE_KEY, *[F.col(c).cast("bigint") for c in ("rows", "distinct_units", "extract_files")])
     )
+    return counts.select("key.*", "rows", "distinct_units", "extract_files")
 
 
 FORECAST_CHECKS = (
