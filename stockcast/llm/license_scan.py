@@ -5,8 +5,9 @@ kept, and the gaps between anchors are aligned in the same way. Coverage is the
 that found their place, so a notice is still found with words changed, added or left out.
 
 A notice that is covered well enough has at least one of any set of words that makes up more than the part that
-may be missing. Only places around the rarest such set in the text are aligned, which keeps long texts cheap
-and loses no notice. Null and empty texts have no notices.
+may be missing. Only places around the rarest such set in the text are searched, which keeps long texts cheap
+and loses no notice. A notice may stand there several times, which leaves no word unique, so the tightest parts
+that hold enough of it are found first and aligned one by one. Null and empty texts have no notices.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column
@@ -74,6 +78,56 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def common_words(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
+    """As ``align``, but always with the most pairs, at a cost of both lengths multiplied."""
+    most = [[0] * (len(text) + 1) for _ in range(len(notice) + 1)]  # from each pair of places to the ends
+    for i in reversed(range(len(notice))):
+        for j in reversed(range(len(text))):
+            most[i][j] = most[i + 1][j + 1] + 1 if notice[i] == text[j] else max(most[i + 1][j], most[i][j + 1])
+    found, i, j = [], 0, 0
+    while most[i][j]:
+        if notice[i] == text[j]:
+            found.append((i, j))
+            i, j = i + 1, j + 1
+        elif most[i + 1][j] == most[i][j]:
+            i += 1
+        else:
+            j += 1
+    return found
+
+
+def count_held(notice: list[str], text: Iterable[str]) -> Iterator[int]:
+    """After each word of the text, how many words of the notice it holds in order so far."""
+    places = Counter()
+    for i, word in enumerate(notice):
+        places[word] += 1 << i
+    every = free = (1 << len(notice)) - 1  # bit-parallel longest common subsequence: each zero is a word held
+    for word in text:
+        hit = free & places[word]
+        free = (free + hit | free - hit) & every
+        yield len(notice) - free.bit_count()
+
+
+def find_copies(notice: list[str], words: list[str], start: int, end: int, least: int) -> Iterator[tuple[int, int]]:
+    """Parts of words[start:end], from left to right, that each hold ``least`` or more words of the notice."""
+    def fullest(notice: list[str], text: list[str]) -> int:
+        held = list(count_held(notice, text))
+        return held.index(max(held)) + 1
+
+    longest, beyond = 4 * len(notice), 2 * (len(notice) - least)
+    while last := next((j for j, n in enumerate(count_held(notice, islice(words, start, end)), start + 1) if n >= least), 0):
+        back = count_held(notice[::-1], reversed(words[start:last]))
+        first = next(last - k for k, n in enumerate(back, 1) if n >= least)
+        if last - first > longest:
+            start = last + 1 - longest
+            continue
+        # The words that may be missing can still follow or precede.
+        last = first + fullest(notice, words[first:min(end, last + beyond)])
+        first = last - fullest(notice[::-1], words[max(start, first - beyond):last][::-1])
+        yield first, last
+        start = last
+
+
 class Scanner:
     def __init__(self, notices: dict[str, str], min_coverage: float):
         self.notices = {name: split_words(notice) for name, notice in notices.items()}
@@ -103,9 +157,12 @@ class Scanner:
         words = split_words(text)
         counts, found = Counter(words), []
         for name, notice in self.notices.items():
-            for start, end in self._stretches(notice, words, counts):
-                pairs = align(notice, words[start:end])
-                if len(pairs) >= self.least * len(notice):
+            least = ceil(self.least * len(notice))
+            for stretch in self._stretches(notice, words, counts):
+                for start, end in find_copies(notice, words, *stretch, least):
+                    pairs = align(notice, words[start:end])
+                    if len(pairs) < least:
+                        pairs = common_words(notice, words[start:end])
                     found.append((name, len(pairs) / len(notice), start + pairs[0][1], start + pairs[-1][1] + 1))
         return sorted(found, key=lambda f: (f[2], f[0]))
 
