@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from math import ceil
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 MIN_COVERAGE = 0.8
 WORD = re.compile(r"\w+")
 
-#: Short notices by the id of their license.
+#: Notices by the id of their license; what follows a # tells several notices of one license apart.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
@@ -41,7 +41,61 @@ NOTICES = {
         "that the following conditions are met"
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0#name": "Mozilla Public License Version 2.0",
+    "Apache-2.0#title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Apache-2.0#header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ),
+    "MIT#text": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software."
+    ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission."
+    ),
+    "BSD-2-Clause#name": "BSD 2-Clause License",
+    "BSD-3-Clause#name": "BSD 3-Clause License",
+    "CC0-1.0": "CC0 1.0 Universal",
 }
+for _id, _name, _versions in (
+    ("GPL", "General Public License", ("2", "3")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "Affero General Public License", ("3",)),
+):
+    for _version in _versions:
+        _license = f"{_id}-{_version if '.' in _version else _version + '.0'}"
+        # The first is also how the license's own text begins.
+        NOTICES[f"{_license}#name"] = f"GNU {_name} Version {_version}"
+        NOTICES[f"{_license}#v"] = f"GNU {_name} v{_version}"
+        NOTICES[f"{_license}#header"] = (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {_name} as published by the Free Software Foundation, either version {_version} of the License, or "
+            "(at your option) any later version."
+        )
+for _id, _name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("3.0", "4.0"):
+        NOTICES.setdefault(f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}")
+        NOTICES[f"CC-{_id}-{_version}#name"] = f"Creative Commons {_name} {_version}"
+
+#: Words that tell licenses of similar wording apart, besides those of the license's id.
+TELLING = set(
+    "general lesser affero mozilla apache endorse attribution sharealike noncommercial noderivatives".split()
+)
 
 
 def split_words(text: str) -> list[str]:
@@ -108,8 +162,10 @@ def count_held(notice: list[str], text: Iterable[str]) -> Iterator[int]:
         yield len(notice) - free.bit_count()
 
 
-def find_copies(notice: list[str], words: list[str], start: int, end: int, least: int) -> Iterator[tuple[int, int]]:
-    """Parts of words[start:end], from left to right, that each hold ``least`` or more words of the notice."""
+def find_copies(
+    notice: list[str], words: list[str], start: int, end: int, least: int, telling: set[str]
+) -> Iterator[tuple[int, int]]:
+    """Parts of words[start:end], from left to right, with all ``telling`` and ``least`` or more words of the notice."""
     def fullest(notice: list[str], text: list[str]) -> int:
         held = list(count_held(notice, text))
         return held.index(max(held)) + 1
@@ -122,15 +178,28 @@ def find_copies(notice: list[str], words: list[str], start: int, end: int, least
             start = last + 1 - longest
             continue
         # The words that may be missing can still follow or precede.
+        tight = first
         last = first + fullest(notice, words[first:min(end, last + beyond)])
         first = last - fullest(notice[::-1], words[max(start, first - beyond):last][::-1])
-        yield first, last
-        start = last
+        if telling.issubset(words[first:last]):
+            yield first, last
+            start = last
+        else:
+            start = tight + 1
+
+
+def telling_words(name: str, notice: list[str]) -> set[str]:
+    """The words a text must have for the notice to be this license's and not a similar one's."""
+    own = set(split_words(name.partition("#")[0])) - {"0"}  # version 2 is 2.0
+    return set(notice) & (own | {f"v{word}" for word in own} | TELLING)
 
 
 class Scanner:
+    """Looks for notices, each with its telling words. Of two at one place, the one that explains more words stays."""
+
     def __init__(self, notices: dict[str, str], min_coverage: float):
         self.notices = {name: split_words(notice) for name, notice in notices.items()}
+        self.telling = {name: telling_words(name, notice) for name, notice in self.notices.items()}
         self.least = min_coverage
 
     def _stretches(self, notice: list[str], words: list[str], counts: Counter) -> list[tuple[int, int]]:
@@ -157,14 +226,34 @@ class Scanner:
         words = split_words(text)
         counts, found = Counter(words), []
         for name, notice in self.notices.items():
+            if not self.telling[name] <= counts.keys():
+                continue
             least = ceil(self.least * len(notice))
             for stretch in self._stretches(notice, words, counts):
-                for start, end in find_copies(notice, words, *stretch, least):
+                for start, end in find_copies(notice, words, *stretch, least, self.telling[name]):
                     pairs = align(notice, words[start:end])
-                    if len(pairs) < least:
+                    if len(pairs) < least or not self.telling[name] <= {notice[i] for i, _ in pairs}:
                         pairs = common_words(notice, words[start:end])
-                    found.append((name, len(pairs) / len(notice), start + pairs[0][1], start + pairs[-1][1] + 1))
-        return sorted(found, key=lambda f: (f[2], f[0]))
+                    if self.telling[name] <= {notice[i] for i, _ in pairs}:
+                        found.append((name, len(pairs) / len(notice), [start + j for _, j in pairs]))
+        return sorted(
+            ((name.partition("#")[0], share, at[0], at[-1] + 1) for name, share, at in self._largest(found, words)),
+            key=lambda f: (f[2], f[0]),
+        )
+
+    def _largest(self, found: list[tuple[str, float, list[int]]], words: list[str]) -> list[tuple[str, float, list[int]]]:
+        """Without the notices whose words, the telling ones among them, belong to a larger one as well."""
+        kept, holders = [], defaultdict(list)
+        for name, share, at in sorted(found, key=lambda f: (-len(f[2]), -f[1], f[0], f[2])):
+            for k in {k for j in at for k in holders[j]}:
+                alone = set(at).difference(kept[k][2])
+                if len(alone) <= (1 - self.least) * len(at) and not self.telling[name] & {words[j] for j in alone}:
+                    break
+            else:
+                for j in at:
+                    holders[j].append(len(kept))
+                kept.append((name, share, at))
+        return kept
 
 
 def find_notices(text: Column, notices: dict[str, str] | None = None, min_coverage: float = MIN_COVERAGE) -> Column:
