@@ -202,9 +202,13 @@ class Scanner:
         self.telling = {name: telling_words(name, notice) for name, notice in self.notices.items()}
         self.least = min_coverage
 
+    def _spare(self, size: int) -> int:
+        """How many of so many words may be missing; the tolerance is for shares that floats cannot hold."""
+        return size - ceil(self.least * size - 1e-9)
+
     def _stretches(self, notice: list[str], words: list[str], counts: Counter) -> list[tuple[int, int]]:
         """Parts of the text that can hold the notice; neighbours that overlap are one."""
-        uses, spare = Counter(notice), (1 - self.least) * len(notice)
+        uses, spare = Counter(notice), self._spare(len(notice))
         if sum(n for word, n in uses.items() if word not in counts) > spare:
             return []
         needed, held = set(), 0
@@ -228,7 +232,7 @@ class Scanner:
         for name, notice in self.notices.items():
             if not self.telling[name] <= counts.keys():
                 continue
-            least = ceil(self.least * len(notice))
+            least = len(notice) - self._spare(len(notice))
             for stretch in self._stretches(notice, words, counts):
                 for start, end in find_copies(notice, words, *stretch, least, self.telling[name]):
                     pairs = align(notice, words[start:end])
@@ -247,7 +251,7 @@ class Scanner:
         for name, share, at in sorted(found, key=lambda f: (-len(f[2]), -f[1], f[0], f[2])):
             for k in {k for j in at for k in holders[j]}:
                 alone = set(at).difference(kept[k][2])
-                if len(alone) <= (1 - self.least) * len(at) and not self.telling[name] & {words[j] for j in alone}:
+                if len(alone) <= self._spare(len(at)) and not self.telling[name] & {words[j] for j in alone}:
                     break
             else:
                 for j in at:
