@@ -89,7 +89,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_windows: int
     words = places.groupBy("key").agg(F.array_sort(F.collect_set("at")).alias("starts"))
     words = words.select("key", covered(F.col("starts"), 1 if lengths != [WINDOW_WORDS] else WINDOW_WORDS).alias("n_hit"))
     named = hits.select("key", F.explode("items").alias("item")).distinct().groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    return words.join(named, "key")
+    # Benchmark rows without an id have no name to list, but their passages count.
+    return words.join(named, "key", "left").withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
