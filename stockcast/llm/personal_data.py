@@ -2,7 +2,7 @@
 
 The first four kinds have firm rules: a pattern and a check of what it matches. Secrets such as access
 tokens have none, so several weak labelers (patterns, a gazetteer of words that announce a secret, the
-context) vote on every long mixed string. Expectation-maximisation over the counts of each combination of
+context) vote on every long mixed string and on whatever follows such a word and = or :. Expectation-maximisation over the counts of each combination of
 votes estimates how reliable each labeler is, without any labelled text, and a logistic regression trained
 on its result decides on the spans.
 
@@ -62,17 +62,24 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
 )
-SECRET = Kind("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+", lambda m: F.lit(True))
-
 #: Words that announce a secret, in English, German, French and Spanish.
 SECRET_WORDS = (
     "token", "secret", "password", "passwd", "key", "apikey", "credential", "bearer",
     "passwort", "kennwort", "geheim", "clé", "mot de passe", "jeton", "clave", "contraseña",
 )
+#: What follows one of them and = or :, without the punctuation after it.
+ANNOUNCED = (
+    r"(?<=[=:\x20\"'])(?<=[=:]\x20{0,3}[\"']?)(?<=(?iu:" + "|".join(SECRET_WORDS) + r")[\x20\"']{0,2}[=:]\x20{0,3}[\"']?)"
+    r"[^\s\"'=:.,;)\]}>](?:[^\s\"']*[^\s\"'.,;:)\]}>])?"
+)
+LONG_MIXED = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+SECRET = Kind("secret", f"{ANNOUNCED}|{LONG_MIXED}", lambda m: F.lit(True))
+
 #: Each looks at a candidate and votes for (1) or against (0) a secret.
 LABELERS: tuple[Callable[[Column], Column], ...] = (
     lambda span: span["text"].rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$|^(?:sk|pk|ghp|xox[a-z])[_-]"),
-    lambda span: span["text"].rlike("(?<![0-9])(?:[0-9]++[A-Za-z]++){3}"),
+    # Passwords are too short for that or have other symbols; those mix letters with more than a word or an address does.
+    lambda span: span["text"].rlike(r"(?<![0-9])(?:[0-9]++[A-Za-z]++){3}|^(?![A-Za-z0-9_-]{16,}$)(?=.*\p{L}).*[^\p{L}_./:-]"),
     lambda span: F.lower(span["before"]).rlike(f"(?:{'|'.join(SECRET_WORDS)})[^a-z0-9]*$"),
     lambda span: span["before"].rlike("[=:]\\s*[\"']?$"),
 )
