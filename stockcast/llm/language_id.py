@@ -2,7 +2,7 @@
 
 Character pairs and triples are hashed into ``BUCKETS`` features. Document frequencies cover all training
 documents. The weights are learnt by follow-the-regularised-leader with an elastic-net penalty, which
-leaves most of them at zero, on a sample of at most about ``SAMPLE_DOCS`` labelled documents spread evenly
+leaves most of them at zero, on a sample of at most about ``SAMPLE_DOCS`` distinct labelled texts spread evenly
 over the languages; a fifth of it is held back to calibrate the temperature of the scores.
 
 A text that is null or has no letter gets ``und`` and score 0, as do all texts if nothing could be learnt.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -105,17 +106,18 @@ def _document_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are left out."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"), F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")).collect()
+    texts = {r.lang: r.texts for r in sizes}
+    languages = sorted(texts)
     if not languages:
         return LanguageModel([], np.ones(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)
     seen = labelled.select("text").mapInPandas(_document_counts, "feature int, docs long").groupBy("feature").agg(F.sum("docs").alias("docs")).toPandas()
     idf = np.ones(BUCKETS)
-    idf[seen["feature"]] = 1 + np.log((1 + sum(sizes.values())) / (1 + seen["docs"]))
+    idf[seen["feature"]] = 1 + np.log((1 + sum(r.docs for r in sizes)) / (1 + seen["docs"]))
 
     each = sample_docs / len(languages)
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, each / sizes[lang]))))
+    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, each / texts[lang]))))
 
     @F.pandas_udf("struct<used:binary,values:binary>")
     def encoded(texts: pd.Series) -> pd.DataFrame:
@@ -123,8 +125,9 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
         return pd.DataFrame({"used": [u.astype(np.int32).tobytes() for u, _ in rows], "values": [v.astype(np.float32).tobytes() for _, v in rows]})
 
     # Each row is at most one value per bucket, however long its text.
-    sample = labelled.where(chance < share[F.col("lang")]).select("lang", F.xxhash64("text", F.lit("order")).alias("order"), encoded("text").alias("x")).toPandas()
-    sample = sample.sort_values(["order", "lang"])
+    drawn = labelled.where(chance < share[F.col("lang")]).dropDuplicates(["lang", "text"])
+    sample = drawn.select("lang", F.xxhash64("text", F.lit("order")).alias("order"), encoded("text").alias("x")).toPandas()
+    sample = sample.sort_values(["order", "lang"]).groupby("lang").head(ceil(each))
     examples = [(np.frombuffer(x["used"], np.int32), np.frombuffer(x["values"], np.float32)) for x in sample["x"]]
     classes = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(int)
     held = len(examples) // 5
