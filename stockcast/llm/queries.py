@@ -14,6 +14,7 @@ from stockcast.llm import (
     line_dedup,
     personal_data,
     quality_rules,
+    sentence_pieces,
     simhash,
     source_mix,
     token_counts,
@@ -69,6 +70,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", token_counts.token_count(F.col("text"), vocabulary).alias("n_tokens"))
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's ids and decoded text, under the model in the folder that TOKENIZER_DIR names."""
+    model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = _table(spark, folder, "documents").select("doc_id", sentence_pieces.encoded(F.col("text"), model).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(sentence_pieces.packed(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
