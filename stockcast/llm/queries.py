@@ -73,12 +73,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's ids and decoded text, under the model in the folder that TOKENIZER_DIR names."""
     model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = _table(spark, folder, "documents").select("doc_id", sentence_pieces.encoded(F.col("text"), model).alias("ids"))
-    return ids.select(
+    found = _table(spark, folder, "documents").select("doc_id", sentence_pieces.tokenized(F.col("text"), model).alias("found"))
+    return found.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(sentence_pieces.packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.expr("octet_length(found.ids) div 4").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

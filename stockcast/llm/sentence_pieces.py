@@ -12,82 +12,77 @@ the table is emptied when it is full and takes no very long words, so memory sta
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
-import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-#: Words kept per task, and the longest one that is kept.
-TABLE_WORDS, TABLE_CHARS = 300_000, 60
+#: Words kept per task, the longest one that is kept, and the texts whose new words are segmented together.
+TABLE_WORDS, TABLE_CHARS, TEXTS_AT_ONCE = 300_000, 60, 200
 
 
 def read_model(model_file: str) -> bytes:
     return sentencepiece.SentencePieceProcessor(model_file=model_file).serialized_model_proto()
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class PieceEncoder:
-    """One model with its table of words."""
+    """One model with its table of words and their ids."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = (self.model.id_to_piece(i) for i in range(len(self.model)))
         self.by_word = self.model.normalize(" a  b") == "▁▁a▁▁b" and not any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces)
+        self.begin, self.end = packed([self.model.bos_id()]), packed([self.model.eos_id()])
+        # The model puts a word's first marker back, but not before an empty text.
+        self.alone = {MARKER: packed(self.model.encode("a ")[len(self.model.encode("a")) :])}
         self.table: dict[str, bytes] = {}
 
-    def segment(self, text: str) -> bytes:
-        return np.array(self.model.encode(text), "<i4").tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """All ids of a text, the begin and end ids included."""
-        if self.by_word:
-            words = re.findall(f"{MARKER}*[^{MARKER}]+|{MARKER}+", self.model.normalize(text))
-            body = b"".join(map(self.word, words))
-        else:
-            body = self.segment(text)
-        return np.concatenate([[self.model.bos_id()], np.frombuffer(body, "<i4"), [self.model.eos_id()]]).astype("<i4")
-
-    def word(self, word: str) -> bytes:
-        ids = self.table.get(word)
-        if ids is None:
-            # The model puts the first marker back, but not before an empty text.
-            ids = self.segment(word[1:]) if word != MARKER else self.segment("a ")[len(self.segment("a")) :]
-            if len(word) <= TABLE_CHARS:
-                if len(self.table) >= TABLE_WORDS:
-                    self.table.clear()
-                self.table[word] = ids
-        return ids
-
-
-def encoded(text: Column, model: bytes) -> Column:
-    """The ids of each text."""
-    @F.pandas_udf("array<int>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def segment(self, texts: list[str]) -> list[bytes]:
+        return [packed(ids) for ids in self.model.encode(texts, num_threads=1)]
+
+    def bodies(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text without begin and end."""
+        if not self.by_word:
+            yield from self.segment(texts)
+            return
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            marked = [re.findall(f"{MARKER}*[^{MARKER}]+|{MARKER}+", self.model.normalize(t)) for t in texts[start : start + TEXTS_AT_ONCE]]
+            if len(self.table) > TABLE_WORDS:
+                self.table.clear()
+            new = [word for word in set(chain.from_iterable(marked)) if word not in self.table]
+            self.table.update(zip(new, self.segment([word[1:] for word in new])))
+            self.table |= self.alone
+            found = [b"".join(map(self.table.__getitem__, words)) for words in marked]
+            for word in new:
+                if len(word) > TABLE_CHARS:
+                    del self.table[word]
+            yield from found
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """All ids of each text, begin and end included, as little-endian 32-bit integers."""
+        for body in self.bodies(texts):
+            yield self.begin + body + self.end
+
+    def decode(self, ids: bytes) -> str:
+        return self.model.decode(array("i", ids).tolist())
+
+
+def tokenized(text: Column, model: bytes) -> Column:
+    """Each text's ``ids``, packed as 32-bit integers as training reads them, and the text ``decoded`` from them."""
+    @F.pandas_udf("ids binary, decoded string")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model)
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            ids = list(encoder.encode(list(texts)))
+            yield pd.DataFrame({"ids": ids, "decoded": map(encoder.decode, ids)}, dtype=object)
 
     return of(F.coalesce(text, F.lit("")))
-
-
-def decoded(ids: Column, model: bytes) -> Column:
-    """The text that each row of ids stands for."""
-    @F.pandas_udf("string")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for rows in batches:
-            yield pd.Series([pieces.decode(row.tolist()) for row in rows], dtype=object)
-
-    return of(ids)
-
-
-def packed(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which training reads them."""
-    @F.pandas_udf("binary")
-    def of(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda row: np.asarray(row, "<u4").tobytes())
-
-    return of(ids)
