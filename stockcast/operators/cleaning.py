@@ -132,11 +132,19 @@ def cleaning_counts(bronze: DataFrame, col: str = "sale_date", units: str = "uni
     )
 
 
-def latest_deliveries(silver: DataFrame, sale: tuple[str, ...] = ("sale_date", "store_id", "product_id")) -> DataFrame:
-    """One row per sale: of its latest extract, the row with most units.
+def latest_deliveries(
+    silver: DataFrame, sale: tuple[str, ...] = ("sale_date", "store_id", "product_id"), prefer: tuple[Column, ...] = ()
+) -> DataFrame:
+    """One row per sale: of its latest extract, the row with most units, then with the greatest ``prefer`` values.
 
     ``max`` over whole rows lets each task keep one row per sale before the shuffle.
     """
     others = [c for c in silver.columns if c not in (*sale, "extract_file", "units")]
-    latest = silver.groupBy(*sale).agg(F.max(F.struct("extract_file", "units", *others)).alias("row"))
+    first = [value.alias(f"_prefer{i}") for i, value in enumerate(prefer)]
+    latest = silver.groupBy(*sale).agg(F.max(F.struct("extract_file", "units", *first, *others)).alias("row"))
     return latest.select(*sale, "row.*").select(silver.columns)
+
+
+def smaller_first(text: Column) -> Column:
+    """A text whose greatest value is that of the smallest ``text`` in byte order."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))

@@ -46,32 +46,42 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
-def build_features(
+def series_features(
     silver: DataFrame,
     value: str = "units",
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "sale_date",
 ) -> DataFrame:
-    """Silver rows with ``lag_1``, ``lag_7``, ``moving_avg_7``, ``day_of_week``, ``month``.
+    """All silver rows with ``lag_1``, ``lag_7``, ``moving_avg_7``, ``day_of_week``, ``month``.
 
     All window columns share one window specification, so Spark shuffles the
-    rows once by series and sorts each series once. Rows with NULL or NaN in
-    any column are then dropped, which removes every series' first seven rows.
+    rows once by series and sorts each series once.
     """
     w = series_window(silver, keys, order)
-    return drop_incomplete(
-        silver.withColumns(
-            {
-                "lag_1": F.lag(value, 1).over(w),
-                "lag_7": F.lag(value, 7).over(w),
-                "moving_avg_7": F.avg(value).over(w.rowsBetween(-6, Window.currentRow)),
-                "day_of_week": F.dayofweek(order),
-                "month": F.month(order),
-            }
-        )
+    return silver.withColumns(
+        {
+            "lag_1": F.lag(value, 1).over(w),
+            "lag_7": F.lag(value, 7).over(w),
+            "moving_avg_7": F.avg(value).over(w.rowsBetween(-6, Window.currentRow)),
+            "day_of_week": F.dayofweek(order),
+            "month": F.month(order),
+        }
     )
 
 
+def build_features(
+    silver: DataFrame,
+    value: str = "units",
+    keys: Sequence[str] = SERIES_KEYS,
+    order: str = "sale_date",
+) -> DataFrame:
+    """The :func:`series_features` without rows that have NULL or NaN in any column.
+
+    That removes every series' first seven rows.
+    """
+    return drop_incomplete(series_features(silver, value, keys, order))
+
+
 def next_day_target(
     features: DataFrame,
     value: str = "units",

@@ -42,7 +42,8 @@ from stockcast.operators.model import (
 )
 from stockcast.operators.risk import stockout_risk
 from stockcast.operators.serving import forecast_serving_rows, risk_serving_rows
-from stockcast.operators.split import EmptySplitError, split_at_cutoff, temporal_split
+from stockcast.operators.split import EmptySplitError, cutoff_value, split_at_cutoff, temporal_cutoff, temporal_split
+from stockcast.operators.transfers import plan_transfers, purchase_plan, stock_balances
 from stockcast.plans.workspace import working_folder
 from stockcast.schemas import FEATURE_COLUMNS, SERIES_KEYS
 from stockcast.sources.csv import export_csv, read_sales_csv
@@ -231,6 +232,23 @@ def score_demand(spark: SparkSession, features_path: str, model_path: str) -> Da
     return predict_demand(load_model(model_path), read_layer(spark, features_path))
 
 
+def measure_volatility(spark: SparkSession, training_path: str, model_path: str) -> DataFrame:
+    """Per series, how far the saved model strayed from demand on the test rows of the written training set.
+
+    ``volatility`` is the error's size in relation to the prediction's, the share by which the risk simulation lets
+    demand vary.
+    """
+    labelled = read_layer(spark, training_path)
+    _, test = temporal_split(labelled, cutoff_value(temporal_cutoff(labelled)))
+    scored = load_model(model_path).transform(test)
+    error = F.col("prediction") - F.col("target")
+    squares = F.sum(error * error)
+    return scored.groupBy(*SERIES_KEYS).agg(
+        F.count("*").alias("rows"), F.avg(error).alias("bias"), F.sqrt(squares / F.count("*")).alias("rmse"),
+        F.sqrt(squares / F.nullif(F.sum(F.col("prediction") * F.col("prediction")), F.lit(0.0))).alias("volatility"),
+    )
+
+
 @dataclass
 class RiskOutputs:
     """Where a risk run wrote its three outputs."""
@@ -354,3 +372,25 @@ def run_sales_to_risk(
     return FlowOutputs(
         paths["bronze"], paths["silver"], paths["quarantine"], paths["features"], paths["model"], risk, training
     )
+
+
+def run_sales_to_purchase_plan(
+    spark: SparkSession, landing: str, stock: DataFrame, deliveries: DataFrame, root: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Landing to a purchase plan: forecast 28 days, share out spare stock between stores, order what is still missing.
+
+    Each step reads the layer the previous step wrote under ``root``; returns the written plan.
+    """
+    paths = {
+        name: f"{root}/{name}"
+        for name in ("bronze", "silver", "quarantine", "features", "training_set", "model", "forecast", "transfers", "purchase_plan")
+    }
+    ingest_bronze(spark, landing, paths["bronze"], fmt=fmt)
+    refine_silver_lenient(spark, paths["bronze"], paths["silver"], paths["quarantine"])
+    publish_features(spark, paths["silver"], paths["features"])
+    train_demand_model(spark, paths["features"], paths["model"], paths["training_set"])
+    write_layer(forecast_demand(spark, paths["silver"], paths["model"]), paths["forecast"])
+    balances = stock_balances(read_layer(spark, paths["forecast"]), stock, deliveries)
+    write_layer(plan_transfers(balances), paths["transfers"])
+    write_layer(purchase_plan(balances, read_layer(spark, paths["transfers"])), paths["purchase_plan"])
+    return read_layer(spark, paths["purchase_plan"])

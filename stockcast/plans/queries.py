@@ -16,24 +16,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.operators import features as feat
-from stockcast.operators import quality, reports, serving
+from stockcast.operators import assortment, quality, reports, serving
 from stockcast.operators.backtest import backtest_models
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
-from stockcast.operators.cleaning import MalformedDateError, latest_deliveries, quarantine_dates, refine_lenient
+from stockcast.operators.cleaning import MalformedDateError, latest_deliveries, quarantine_dates, refine_lenient, smaller_first
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model
 from stockcast.operators.replenishment import replenishment_plan as _replenishment
 from stockcast.operators.risk import product_stockout_risk as _product_risk
 from stockcast.operators.risk import stock_projection, stockout_day, stockout_risk
+from stockcast.operators.slow_movers import forecast_slow_movers as _slow_movers
 from stockcast.operators.split import checked_cutoff, holdout_metrics, split_at_cutoff
 from stockcast.operators.split import temporal_cutoff_approx as _cutoff_approx
+from stockcast.operators.transfers import plan_transfers, stock_balances
 from stockcast.plans import jobs
+from stockcast.plans.refresh import read_features, refresh_features as _refresh
 from stockcast.plans.workspace import run_folder
 from stockcast.schemas import FORECAST_SERVING_SCHEMA, SILVER_SCHEMA
 from stockcast.sources.csv import csv_reader_options, export_csv, read_sales_csv, restore_empty_text, write_sales_csv
 from stockcast.sources.jdbc import append_jdbc, read_jdbc
 from stockcast.sources.layers import read_landing, read_layer, sample_layer, write_layer
 from stockcast.streaming.ingest import stream_silver
+from stockcast.streaming.totals import read_daily_totals, stream_daily_totals
 
 RISK_SCHEMA = (
     "forecast_date date, store_id string, product_id string, stockout_probability double, "
@@ -142,6 +146,24 @@ def publish_features(spark: SparkSession, tables: str) -> DataFrame:
     return read_layer(spark, _layers(spark, tables, "publish_features")["features"])
 
 
+def refresh_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature table after its extracts arrived in three deliveries, each sale in its latest version."""
+    root = run_folder(spark, "refresh_features")
+    raw = landing(spark, tables)
+    names = sorted(r.extract_file for r in raw.select("extract_file").distinct().collect())  # one per day
+    for last in dict.fromkeys((names[len(names) // 2], names[-1 - len(names) // 20], names[-1])) if names else ():
+        _refresh(spark, raw.where(F.col("extract_file") <= last), root)
+    return read_features(spark, root) if names else feature_rows(spark, tables)
+
+
+def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales, units and revenue per day, corrected as late and re-sent extracts streamed in."""
+    root = run_folder(spark, "stream_daily_sales")
+    write_layer(bronze_rows(spark, tables).repartitionByRange(6, "extract_file"), f"{root}/bronze")
+    stream_daily_totals(spark, f"{root}/bronze", root, f"{root}/checkpoint", max_files_per_trigger=2).awaitTermination()
+    return read_daily_totals(spark, root)
+
+
 def stream_silver_refine(spark: SparkSession, tables: str) -> DataFrame:
     """Silver built by the streaming cleaner from a bronze layer, once it has taken all input."""
     root = run_folder(spark, "stream_silver_refine")
@@ -309,6 +331,15 @@ def replenishment_plan(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def stock_transfers(spark: SparkSession, tables: str) -> DataFrame:
+    """Units to move from stores with more of a product than they will sell to stores that will run short."""
+    return plan_transfers(stock_balances(
+        demand_forecast(spark, tables),
+        spark.read.parquet(f"{tables}/stock_on_hand.parquet"),
+        spark.read.parquet(f"{tables}/scheduled_deliveries.parquet"),
+    ))
+
+
 def forecast_stockout_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Monte Carlo stockout risk per store, product and date from the demand forecast."""
     return stockout_risk(demand_forecast(spark, tables))
@@ -483,6 +514,21 @@ def run_sales_to_risk(spark: SparkSession, tables: str) -> DataFrame:
     return read_layer(spark, out.risk.parquet)
 
 
+def run_sales_to_purchase_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole planning flow from raw sales: forecast, transfers between stores, and what is left to order."""
+    return jobs.run_sales_to_purchase_plan(
+        spark, f"{tables}/sales_landing.parquet",
+        spark.read.parquet(f"{tables}/stock_on_hand.parquet"), spark.read.parquet(f"{tables}/scheduled_deliveries.parquet"),
+        run_folder(spark, "run_sales_to_purchase_plan"),
+    )
+
+
+def measure_demand_volatility(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each series' demand strayed from the saved model's forecast on the test rows."""
+    paths, run = _trained(spark, tables, "measure_demand_volatility")
+    return jobs.measure_volatility(spark, paths["training_set"], run.model_path)
+
+
 def training_run_log(spark: SparkSession, tables: str) -> DataFrame:
     """The latest logged run of the forest and of the linear model, after training both."""
     paths = _layers(spark, tables, "training_run_log")
@@ -497,6 +543,31 @@ def apply_sales_corrections(spark: SparkSession, tables: str) -> DataFrame:
     return latest_deliveries(silver_rows(spark, tables))
 
 
+def _sales_by_revenue(spark: SparkSession, tables: str, *then: Column) -> DataFrame:
+    """Clean sales in their latest version; where several are left, the one with the largest known revenue."""
+    return latest_deliveries(silver_rows(spark, tables), prefer=(assortment.known("revenue"), *then))
+
+
+def sales_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales by every combination of month, store and category, with all subtotals."""
+    return assortment.sales_cube(_sales_by_revenue(spark, tables, smaller_first(F.col("category"))))
+
+
+def inventory_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Products classed by their share of revenue and by how steadily they sell."""
+    return assortment.inventory_classes(_sales_by_revenue(spark, tables))
+
+
+def promotion_uplift(spark: SparkSession, tables: str) -> DataFrame:
+    """How many more units and how much more money promotions brought, per product."""
+    return assortment.promotion_uplift(_sales_by_revenue(spark, tables, F.col("on_promo")))
+
+
+def forecast_slow_movers(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily demand to expect of series that sold on fewer than half of their days."""
+    return _slow_movers(apply_sales_corrections(spark, tables))
+
+
 def backfill_sales_archive(spark: SparkSession, tables: str) -> DataFrame:
     """The clean sales history with the older archive loaded in front of it."""
     path = f"{run_folder(spark, 'sales_history')}/history"
