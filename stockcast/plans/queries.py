@@ -20,8 +20,11 @@ from stockcast.operators import assortment, quality, reports, serving
 from stockcast.operators.backtest import backtest_models
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
 from stockcast.operators.cleaning import MalformedDateError, latest_deliveries, quarantine_dates, refine_lenient, smaller_first
+from stockcast.operators.level_shifts import demand_level_shifts as _level_shifts
+from stockcast.operators.long_series import features_in_blocks
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model
+from stockcast.operators.reconcile import reconcile_forecasts as _reconcile
 from stockcast.operators.replenishment import replenishment_plan as _replenishment
 from stockcast.operators.risk import product_stockout_risk as _product_risk
 from stockcast.operators.risk import stock_projection, stockout_day, stockout_risk
@@ -164,6 +167,11 @@ def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     return read_daily_totals(spark, root)
 
 
+def long_series_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature table computed block by block, so that no series has to fit one task."""
+    return features_in_blocks(silver_rows(spark, tables), f"{run_folder(spark, 'long_series_features')}/blocks")
+
+
 def stream_silver_refine(spark: SparkSession, tables: str) -> DataFrame:
     """Silver built by the streaming cleaner from a bronze layer, once it has taken all input."""
     root = run_folder(spark, "stream_silver_refine")
@@ -568,6 +576,16 @@ def forecast_slow_movers(spark: SparkSession, tables: str) -> DataFrame:
     return _slow_movers(apply_sales_corrections(spark, tables))
 
 
+def demand_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """The levels that each series' share of sales went through, with the week each began."""
+    return _level_shifts(apply_sales_corrections(spark, tables))
+
+
+def reconcile_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecasts of series, stores, products and the chain, adjusted so that they add up."""
+    return _reconcile(demand_forecast(spark, tables), apply_sales_corrections(spark, tables))
+
+
 def backfill_sales_archive(spark: SparkSession, tables: str) -> DataFrame:
     """The clean sales history with the older archive loaded in front of it."""
     path = f"{run_folder(spark, 'sales_history')}/history"
