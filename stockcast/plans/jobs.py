@@ -62,14 +62,17 @@ def ingest_bronze(
     dst: str,
     fmt: str = "parquet",
     source: str | None = "extract_file",
+    partitions: int | None = None,
 ) -> None:
     """Land every raw sales row unchanged in bronze with ``ingested_at`` and ``source_file``.
 
+    ``partitions`` spreads a landing file that only one task can read, so that the jobs after this one can share the work.
+
     The landing data is read with its declared schema (``fmt`` 'parquet' or
     'csv'). ``source`` names the column holding the delivering file's name;
     ``None`` takes the name of the file Spark read the row from.
     """
-    raw = read_landing(spark, src) if fmt == "parquet" else read_sales_csv(spark, src)
+    raw = read_landing(spark, src, partitions=partitions) if fmt == "parquet" else read_sales_csv(spark, src)
     write_layer(add_audit_columns(raw, source=source), dst)
 
 

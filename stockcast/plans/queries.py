@@ -90,7 +90,9 @@ def _layers(spark: SparkSession, tables: str, name: str) -> dict:
     """Run bronze, silver and features into a new folder; return the layer paths."""
     root = run_folder(spark, name)
     paths = {k: f"{root}/{k}" for k in ("bronze", "silver", "quarantine", "features", "training_set", "model")}
-    jobs.ingest_bronze(spark, f"{tables}/sales_landing.parquet", paths["bronze"])
+    path, tasks = f"{tables}/sales_landing.parquet", spark.sparkContext.defaultParallelism
+    few = len(landing(spark, tables).inputFiles()) < tasks
+    jobs.ingest_bronze(spark, path, paths["bronze"], partitions=tasks if few else None)
     jobs.refine_silver_lenient(spark, paths["bronze"], paths["silver"], paths["quarantine"])
     jobs.publish_features(spark, paths["silver"], paths["features"])
     paths["root"] = root
