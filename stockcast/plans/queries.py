@@ -411,7 +411,7 @@ def _sequenced_layer(spark: SparkSession, tables: str, name: str, only: Column |
 
 def product_stockout_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Risk with one stock per product shared by its stores; observed next-day sales as forecast."""
-    return _product_risk(_sequenced_layer(spark, tables, "product_stockout_risk"))
+    return _product_risk(_sequenced_layer(spark, tables, "product_stockout_risk"), sketched=True)
 
 
 def product_risk_curve(spark: SparkSession, tables: str) -> DataFrame:
