@@ -20,9 +20,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand earlier in the corpus; those with nothing left go."""
+    """Documents without lines that stand earlier in the corpus; what is left must still pass every quality rule."""
     cut = line_dedup.dedup_lines(docs)
-    left = cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    left = cut.where((F.col("n_removed") == 0) | quality_rules.passes(list(quality_rules.RULES)))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
@@ -39,7 +39,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix in order: one row per use of a document, with its ``position``."""
+    """The training mix: one row per use of a document. Read back from files, sort by ``position`` for its order."""
     sized = docs.withColumn("size", source_mix.text_size())
     return source_mix.training_order(source_mix.training_positions(sized))
 

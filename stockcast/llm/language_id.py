@@ -24,7 +24,6 @@ BUCKETS = 1 << 14
 SAMPLE_DOCS = 4000
 CHUNK = 1 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def count_ngrams(text: str) -> np.ndarray:
@@ -61,7 +60,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         used, values = features(text, self.idf)
         chances = _softmax(values @ self.weights[used] / self.temperature)

@@ -5,9 +5,11 @@ kept, and the gaps between anchors are aligned in the same way. Coverage is the
 that found their place, so a notice is still found with words changed, added or left out.
 
 A notice that is covered well enough has at least one of any set of words that makes up more than the part that
-may be missing. Only places around the rarest such set in the text are searched, which keeps long texts cheap
-and loses no notice. A notice may stand there several times, which leaves no word unique, so the tightest parts
-that hold enough of it are found first and aligned one by one. Null and empty texts have no notices.
+may be missing. Only places around the rarest such set in the text are searched, which keeps long texts cheap.
+A notice may stand there several times, which leaves no word unique, so the tightest parts that could hold enough
+of it are found first and aligned one by one; alignment decides. Words spread over more than four times a notice's
+length are not that notice. Null and empty texts have no notices, repeated rows have equal ones, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -67,6 +69,9 @@ NOTICES = {
     "BSD-2-Clause#name": "BSD 2-Clause License",
     "BSD-3-Clause#name": "BSD 3-Clause License",
     "CC0-1.0": "CC0 1.0 Universal",
+    "MIT#name": "MIT License",
+    "MIT#short": "is MIT licensed",
+    "ISC#name": "ISC License",
 }
 for _id, _name, _versions in (
     ("GPL", "General Public License", ("2", "3")),
@@ -91,6 +96,8 @@ for _id, _name in {
     for _version in ("3.0", "4.0"):
         NOTICES.setdefault(f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}")
         NOTICES[f"CC-{_id}-{_version}#name"] = f"Creative Commons {_name} {_version}"
+for _license in sorted({name.partition("#")[0] for name in NOTICES}):
+    NOTICES[f"{_license}#tag"] = f"SPDX-License-Identifier: {_license}"
 
 #: Words that tell licenses of similar wording apart, besides those of the license's id.
 TELLING = set(
@@ -117,10 +124,19 @@ def _longest_rising(places: list[int]) -> list[int]:
 
 
 def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
-    """Places (in the notice, in the text) of words that match, in order."""
+    """Places (in the notice, in the text) of words that match, in order.
+
+    Equal words at both ends of a gap match first, then the longest rising run of unique words splits the rest.
+    """
     found, gaps = [], [(0, len(notice), 0, len(text))]
     while gaps:
         a, b, c, d = gaps.pop()
+        while a < b and c < d and notice[a] == text[c]:
+            found.append((a, c))
+            a, c = a + 1, c + 1
+        while a < b and c < d and notice[b - 1] == text[d - 1]:
+            b, d = b - 1, d - 1
+            found.append((b, d))
         ours, theirs = Counter(notice[a:b]), Counter(text[c:d])
         where = {word: i for i, word in enumerate(text[c:d], c) if theirs[word] == 1}
         anchors = [(i, where[w]) for i, w in enumerate(notice[a:b], a) if ours[w] == 1 and w in where]
@@ -132,24 +148,6 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def common_words(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
-    """As ``align``, but always with the most pairs, at a cost of both lengths multiplied."""
-    most = [[0] * (len(text) + 1) for _ in range(len(notice) + 1)]  # from each pair of places to the ends
-    for i in reversed(range(len(notice))):
-        for j in reversed(range(len(text))):
-            most[i][j] = most[i + 1][j + 1] + 1 if notice[i] == text[j] else max(most[i + 1][j], most[i][j + 1])
-    found, i, j = [], 0, 0
-    while most[i][j]:
-        if notice[i] == text[j]:
-            found.append((i, j))
-            i, j = i + 1, j + 1
-        elif most[i + 1][j] == most[i][j]:
-            i += 1
-        else:
-            j += 1
-    return found
-
-
 def count_held(notice: list[str], text: Iterable[str]) -> Iterator[int]:
     """After each word of the text, how many words of the notice it holds in order so far."""
     places = Counter()
@@ -236,9 +234,7 @@ class Scanner:
             for stretch in self._stretches(notice, words, counts):
                 for start, end in find_copies(notice, words, *stretch, least, self.telling[name]):
                     pairs = align(notice, words[start:end])
-                    if len(pairs) < least or not self.telling[name] <= {notice[i] for i, _ in pairs}:
-                        pairs = common_words(notice, words[start:end])
-                    if self.telling[name] <= {notice[i] for i, _ in pairs}:
+                    if len(pairs) >= least and self.telling[name] <= {notice[i] for i, _ in pairs}:
                         found.append((name, len(pairs) / len(notice), [start + j for _, j in pairs]))
         return sorted(
             ((name.partition("#")[0], share, at[0], at[-1] + 1) for name, share, at in self._largest(found, words)),

@@ -5,8 +5,9 @@ where pieces end carries the best score and its number of pieces. Ties are settl
 them: of equal scores, the piece that starts first wins. A character without a piece costs the lowest score
 less ten and counts as its bytes.
 
-Words, each with the space before it, are cut first, so a task counts a frequent word once. Null and empty
-texts have no tokens.
+Words, each with the space before it, are cut first, so a task counts a frequent word once. Of a very long word
+only the last stretch is remembered. Null and empty texts have no tokens; repeated rows have equal counts, and an
+empty table gives an empty result.
 """
 
 import math
@@ -22,16 +23,22 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words kept per task, and the longest one that is kept.
 CACHE_WORDS, CACHE_CHARS = 300_000, 40
+#: Places of a long word after which earlier ones are forgotten.
+FORGET_PLACES = 100_000
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """Pieces and log-probabilities from a sentencepiece file.
+    """The pieces that stand for text and their log-probabilities, from a sentencepiece file.
 
-    Files of merges hold no probabilities but an order of frequency, so Zipf's law gives them: the n-th
-    piece is 1/n as likely as the first.
+    Control strings and single bytes are left out: in a text they are ordinary characters. Files of merges hold whole
+    numbers, an order of frequency, instead of probabilities; Zipf's law then gives those: the n-th piece is 1/n
+    as likely as the first.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return [(model.id_to_piece(i), -math.log(i + 1)) for i in range(model.get_piece_size())]
+    apart = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+    ids = [i for i in range(model.get_piece_size()) if not any(of_kind(i) for of_kind in apart)]
+    merges = all(model.get_score(i).is_integer() for i in ids)
+    return [(model.id_to_piece(i), -math.log(i + 1) if merges else model.get_score(i)) for i in ids]
 
 
 class TokenCounter:
@@ -42,31 +49,40 @@ class TokenCounter:
         for piece, score in vocabulary:
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
+        self.longest = max(len(piece) for piece, _ in vocabulary)
         self.characters = {piece for piece, _ in vocabulary if len(piece) == 1}
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
 
     def count_word(self, word: str) -> int:
         """Pieces on the best path through one word, its leading space included."""
-        best: list[float | None] = [0.0] + [None] * len(word)
-        count = [0] * (len(word) + 1)
-        done = 0
+        # Scores and counts for the places from ``start`` on; earlier ones are out of reach of any piece.
+        best: list[float | None] = [0.0]
+        count, start, done = [0], 0, 0
+
+        def reach(place: int, score: float, pieces: int) -> None:
+            missing = place - start + 1 - len(best)
+            if missing > 0:
+                best.extend([None] * missing)
+                count.extend([0] * missing)
+            if best[place - start] is None or score > best[place - start]:
+                best[place - start], count[place - start] = score, pieces
 
         def settle(end: int) -> None:
             """Characters without a piece up to ``end`` can still be reached on their own."""
             for i in range(done, end):
                 if word[i] not in self.characters:
-                    score = best[i] + self.unknown
-                    if best[i + 1] is None or score > best[i + 1]:
-                        best[i + 1], count[i + 1] = score, count[i] + len(word[i].encode("utf-8", "surrogatepass"))
+                    reach(i + 1, best[i - start] + self.unknown, count[i - start] + len(word[i].encode("utf-8", "surrogatepass")))
 
         for last, (length, piece_score) in self.pieces.iter(word):  # longest piece first at each end
             if last > done:
                 settle(last)
                 done = last
-            score = best[last + 1 - length] + piece_score
-            if best[last + 1] is None or score > best[last + 1]:
-                best[last + 1], count[last + 1] = score, count[last + 1 - length] + 1
+                if (gone := done - start - self.longest) > FORGET_PLACES:
+                    del best[:gone], count[:gone]
+                    start += gone
+            begin = last + 1 - length - start
+            reach(last + 1, best[begin] + piece_score, count[begin] + 1)
         settle(len(word))
         return count[-1]
 
