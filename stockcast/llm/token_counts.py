@@ -6,7 +6,7 @@ them: of equal scores, the piece that starts first wins. A character without a p
 less ten and counts as its bytes.
 
 Words, each with the space before it, are cut first, so a task counts a frequent word once. Of a very long word
-only the last stretch is remembered. Null and empty texts have no tokens; repeated rows have equal counts, and an
+only the latest places are remembered. Null and empty texts have no tokens; repeated rows have equal counts, and an
 empty table gives an empty result.
 """
 
@@ -23,8 +23,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words kept per task, and the longest one that is kept.
 CACHE_WORDS, CACHE_CHARS = 300_000, 40
-#: Places of a long word after which earlier ones are forgotten.
-FORGET_PLACES = 100_000
+#: Places of a word that are remembered.
+RING_PLACES = 4096
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -56,35 +56,31 @@ class TokenCounter:
 
     def count_word(self, word: str) -> int:
         """Pieces on the best path through one word, its leading space included."""
-        # Scores and counts for the places from ``start`` on; earlier ones are out of reach of any piece.
-        best: list[float | None] = [0.0]
-        count, start, done = [0], 0, 0
-
-        def reach(place: int, score: float, pieces: int) -> None:
-            missing = place - start + 1 - len(best)
-            if missing > 0:
-                best.extend([None] * missing)
-                count.extend([0] * missing)
-            if best[place - start] is None or score > best[place - start]:
-                best[place - start], count[place - start] = score, pieces
+        # No piece reaches further back than the longest one, so places of a long word take turns in a ring.
+        size = min(len(word) + 1, max(RING_PLACES, 2 * self.longest))
+        best: list[float | None] = [0.0] + [None] * (size - 1)
+        count, done = [0] * size, 0
 
         def settle(end: int) -> None:
             """Characters without a piece up to ``end`` can still be reached on their own."""
             for i in range(done, end):
                 if word[i] not in self.characters:
-                    reach(i + 1, best[i - start] + self.unknown, count[i - start] + len(word[i].encode("utf-8", "surrogatepass")))
+                    score, at = best[i % size] + self.unknown, (i + 1) % size
+                    if best[at] is None or score > best[at]:
+                        best[at], count[at] = score, count[i % size] + len(word[i].encode("utf-8", "surrogatepass"))
+                if size <= len(word):
+                    best[(i - self.longest) % size] = None
 
         for last, (length, piece_score) in self.pieces.iter(word):  # longest piece first at each end
             if last > done:
                 settle(last)
                 done = last
-                if (gone := done - start - self.longest) > FORGET_PLACES:
-                    del best[:gone], count[:gone]
-                    start += gone
-            begin = last + 1 - length - start
-            reach(last + 1, best[begin] + piece_score, count[begin] + 1)
+            begin, at = (last + 1 - length) % size, (last + 1) % size
+            score = best[begin] + piece_score
+            if best[at] is None or score > best[at]:
+                best[at], count[at] = score, count[begin] + 1
         settle(len(word))
-        return count[-1]
+        return count[len(word) % size]
 
     def count(self, text: str) -> int:
         if not text:
