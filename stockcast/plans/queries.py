@@ -24,6 +24,8 @@ from stockcast.operators.level_shifts import demand_level_shifts as _level_shift
 from stockcast.operators.long_series import features_in_blocks
 from stockcast.operators.model import feature_importances as _importances
 from stockcast.operators.model import load_model
+from stockcast.operators.percentiles import demand_percentiles as _percentiles
+from stockcast.operators.percentiles import recent_periods, sketch_weekly_demand
 from stockcast.operators.reconcile import reconcile_forecasts as _reconcile
 from stockcast.operators.replenishment import replenishment_plan as _replenishment
 from stockcast.operators.risk import product_stockout_risk as _product_risk
@@ -583,6 +585,14 @@ def demand_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
     return _level_shifts(apply_sales_corrections(spark, tables))
 
 
+def demand_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Percentiles of each product's daily demand over the last weeks and all weeks, from stored weekly sketches."""
+    path = f"{run_folder(spark, 'weekly_demand')}/sketches"
+    write_layer(sketch_weekly_demand(apply_sales_corrections(spark, tables)), path)
+    sketches = read_layer(spark, path)
+    return _percentiles(sketches, recent_periods(sketches))
+
+
 def reconcile_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     """Forecasts of series, stores, products and the chain, adjusted so that they add up."""
     return _reconcile(demand_forecast(spark, tables), apply_sales_corrections(spark, tables))

@@ -3,9 +3,11 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockcast.plans.queries import DERBY_DRIVER, embedded_database_url
 from stockcast.schemas import LANDING_SCHEMA, RISK_SERVING_SCHEMA
+from stockcast.sources import jdbc
 from stockcast.sources.csv import export_csv, read_sales_csv, write_sales_csv
 from stockcast.sources.jdbc import append_jdbc, read_jdbc
 from stockcast.sources.layers import read_layer, sample_layer, write_layer
@@ -79,3 +81,25 @@ def test_jdbc_serving_table_appends_on_every_run(spark):
     append_jdbc(df.withColumn("processed_at", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(at2)), url, "risk", DERBY_DRIVER)
     twice = read_jdbc(spark, url, "risk", DERBY_DRIVER).collect()
     assert len(twice) == 2 and {r[-1] for r in twice} == {at1, at2}
+
+
+def test_rows_of_a_task_that_ran_twice_are_appended_once(spark):
+    url = embedded_database_url()
+    append_jdbc(spark.range(1000).repartition(4), url, "sales", DERBY_DRIVER)
+    # What two attempts at part 0 and one at part 1 leave behind, the second attempt in another order.
+    attempts = [(1, 0, 10), (2, 0, 10), (2, 0, 12), (1, 0, 12), (3, 1, 11), (3, 1, 11)]
+    left = spark.createDataFrame(attempts, f"id long, {jdbc.PART} int, {jdbc.ATTEMPT} long")
+    left.write.format("jdbc").options(url=url, dbtable="arriving", **DERBY_DRIVER).save()
+    jdbc._move_rows(spark.range(0), {"url": url, **DERBY_DRIVER}, "arriving", "sales")
+    ids = [r.id for r in read_jdbc(spark, url, "sales", DERBY_DRIVER).collect()]
+    assert sorted(ids) == sorted([*range(1000), 1, 2, 3, 3])
+
+
+def test_a_failed_append_adds_nothing(spark):
+    url = embedded_database_url()
+    df = spark.range(0, 1000, 1, 4)
+    append_jdbc(df, url, "sales", DERBY_DRIVER)
+    broken = df.select(F.when(F.col("id") == 999, F.raise_error(F.lit("lost")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        append_jdbc(broken, url, "sales", DERBY_DRIVER)
+    assert read_jdbc(spark, url, "sales", DERBY_DRIVER).count() == 1000
