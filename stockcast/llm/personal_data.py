@@ -1,10 +1,11 @@
 """Finds personal data in texts: e-mail and IP addresses, card and phone numbers, and secrets.
 
-The first four kinds have firm rules: a pattern and a check of what it matches. Secrets such as access
-tokens have none, so several weak labelers (patterns, a gazetteer of words that announce a secret, the
-context) vote on every long mixed string and on whatever follows such a word and = or :. Expectation-maximisation over the counts of each combination of
-votes estimates how reliable each labeler is, without any labelled text, and a logistic regression trained
-on its result decides on the spans.
+The first four kinds have firm rules: a pattern and a check of what it matches. Secrets such as passwords and
+access tokens have none. Candidates are all long mixed strings and whatever follows = or :. Weak labelers, each
+looking at something else (known formats, the mix of characters, a gazetteer of words that announce a secret,
+the punctuation before), vote on every candidate. Expectation-maximisation over the counts of each combination of
+votes estimates how reliable each labeler is, without any labelled text. A logistic regression over traits of the
+spans, trained on its result, decides.
 
 Offsets are code points, the end exclusive. Null text counts as empty. Rows are searched one by one, so
 repeated rows get equal spans.
@@ -12,6 +13,7 @@ repeated rows get equal spans.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import prod
@@ -67,21 +69,33 @@ SECRET_WORDS = (
     "token", "secret", "password", "passwd", "key", "apikey", "credential", "bearer",
     "passwort", "kennwort", "geheim", "clé", "mot de passe", "jeton", "clave", "contraseña",
 )
-#: What follows one of them and = or :, without the punctuation after it.
-ANNOUNCED = (
-    r"(?<=[=:\x20\"'])(?<=[=:]\x20{0,3}[\"']?)(?<=(?iu:" + "|".join(SECRET_WORDS) + r")[\x20\"']{0,2}[=:]\x20{0,3}[\"']?)"
-    r"[^\s\"'=:.,;)\]}>](?:[^\s\"']*[^\s\"'.,;:)\]}>])?"
-)
+#: What follows = or :, without quotes around it and punctuation after it.
+ASSIGNED = r"(?<=[=:\x20\"'])(?<=[=:]\x20{0,3}[\"']?)[^\s\"'=:.,;)\]}>](?:[^\s\"']*[^\s\"'.,;:)\]}>])?"
 LONG_MIXED = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
-SECRET = Kind("secret", f"{ANNOUNCED}|{LONG_MIXED}", lambda m: F.lit(True))
+SECRET = Kind("secret", f"{ASSIGNED}|{LONG_MIXED}", lambda m: F.lit(True))
+
+
+def _text_has(pattern: str) -> Callable[[Column], Column]:
+    return lambda span: span["text"].rlike(pattern)
+
+
+def _after(pattern: str) -> Callable[[Column], Column]:
+    return lambda span: span["before"].rlike(f"(?:{pattern})$")
+
+
+KNOWN_FORMAT = _text_has("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$|^(?:sk|pk|ghp|xox[a-z])[_-]|^AKIA[0-9A-Z]{16}$|^eyJ")
+#: Letters with digits or symbols between them, unlike words, numbers, addresses, paths and measures such as 12px.
+#: Long strings count only if letters and digits take turns.
+MIXED = _text_has(r"(?<![0-9])(?:[0-9]++[A-Za-z]++){3}|^(?![A-Za-z0-9_-]{16,}$)(?!\P{L}*\p{L}{1,3}$)(?![^/]*+/)(?![^@]*+@.*\.)(?=.*\p{L})(?=.*[^\p{L}_.:'’-])")
+ANNOUNCED = _after(rf"(?iu)(?:{'|'.join(SECRET_WORDS)})[^\p{{L}}0-9]*")
+ASSIGNED_VALUE = _after(r"[=:]\s*[\"']?")
 
 #: Each looks at a candidate and votes for (1) or against (0) a secret.
-LABELERS: tuple[Callable[[Column], Column], ...] = (
-    lambda span: span["text"].rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$|^(?:sk|pk|ghp|xox[a-z])[_-]"),
-    # Passwords are too short for that or have other symbols; those mix letters with more than a word or an address does.
-    lambda span: span["text"].rlike(r"(?<![0-9])(?:[0-9]++[A-Za-z]++){3}|^(?![A-Za-z0-9_-]{16,}$)(?=.*\p{L}).*[^\p{L}_./:-]"),
-    lambda span: F.lower(span["before"]).rlike(f"(?:{'|'.join(SECRET_WORDS)})[^a-z0-9]*$"),
-    lambda span: span["before"].rlike("[=:]\\s*[\"']?$"),
+LABELERS = (KNOWN_FORMAT, MIXED, ANNOUNCED, ASSIGNED_VALUE)
+#: What the classifier sees of a span.
+TRAITS = (
+    MIXED, ANNOUNCED, ASSIGNED_VALUE,
+    _text_has("^.{16}"), _text_has("^.{32}"), _text_has("(?<![0-9])(?:[0-9]++[A-Za-z]++){3}"), _text_has("^[A-Za-z0-9]+$"),
 )
 
 
@@ -124,19 +138,30 @@ def estimate_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50)
     return likely
 
 
+def _answers(questions: tuple[Callable[[Column], Column], ...], span: Column) -> Column:
+    return F.array(*(question(span).cast("int") for question in questions))
+
+
 def train_span_classifier(docs: DataFrame) -> Callable[[Column], Column]:
     """The condition under which a candidate span is a secret, learnt from the votes on all candidates."""
     spans = docs.select(F.explode(find_spans(whole_text(), SECRET)).alias("span"))
-    votes = F.array(*(labeler(F.col("span")).cast("int") for labeler in LABELERS))
-    # At most one row for each combination of votes.
-    counts = [(tuple(r.votes), r["count"]) for r in spans.groupBy(votes.alias("votes")).count().orderBy("votes").collect()]
-    if not counts:
+    alike = spans.groupBy(_answers(LABELERS, F.col("span")).alias("votes"), _answers(TRAITS, F.col("span")).alias("traits"))
+    # Votes and traits are yes or no, so there are few combinations (under 500) however many spans.
+    groups = [(tuple(r.votes), r.traits, r["count"]) for r in alike.count().orderBy("votes", "traits").collect()]
+    if not groups:
         return lambda span: F.lit(False)
-    rows = [(list(map(float, v)), label, n * share) for (v, n), p in zip(counts, estimate_votes(counts)) for label, share in ((1.0, p), (0.0, 1 - p))]
-    table = docs.sparkSession.createDataFrame(rows, "votes array<double>, label double, weight double").coalesce(1)
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25).fit(table.withColumn("features", array_to_vector("votes")))
+    counts = Counter()
+    for votes, _, n in groups:
+        counts[votes] += n
+    likely = dict(zip(counts, estimate_votes(list(counts.items()))))
+    rows = [
+        (list(map(float, traits)), label, n * share)
+        for votes, traits, n in groups for label, share in ((1.0, likely[votes]), (0.0, 1 - likely[votes]))
+    ]
+    table = docs.sparkSession.createDataFrame(rows, "traits array<double>, label double, weight double").coalesce(1)
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25).fit(table.withColumn("features", array_to_vector("traits")))
     weights = [float(w) for w in model.coefficients]
-    return lambda span: sum((w * labeler(span).cast("int") for w, labeler in zip(weights, LABELERS)), F.lit(float(model.intercept))) > 0
+    return lambda span: sum((w * trait(span).cast("int") for w, trait in zip(weights, TRAITS)), F.lit(float(model.intercept))) > 0
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
