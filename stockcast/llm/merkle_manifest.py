@@ -58,7 +58,8 @@ def ranked(rows: DataFrame, folder: str) -> DataFrame:
         F.sum("n").over(group).alias("size"),
     )
     found = numbered.join(broadcast_up_to(runs, BROADCAST_RUNS), ["group", "task"])
-    return found.withColumn("rank", F.col("number") - F.col("first") + F.col("earlier")).drop("number", "task", "first", "earlier")
+    rank = F.col("number") - F.col("first") + F.col("earlier")
+    return _stored(found.withColumn("rank", rank).drop("number", "task", "first", "earlier"), f"{folder}/leaves")
 
 
 def store_parents(leaves: DataFrame, folder: str) -> list[DataFrame]:
@@ -96,29 +97,35 @@ def _without(children: Column, digit: Column) -> Column:
     )
 
 
-def descend(leaves: DataFrame, levels: list[DataFrame], starts: DataFrame) -> DataFrame:
+def descend(leaves: DataFrame, levels: list[DataFrame], starts: DataFrame, folder: str) -> DataFrame:
     """Adds each leaf's ``path``, its siblings level by level from its own up, and its group's last node as ``top``.
 
     ``starts`` has that node of every group: ``group``, ``size``, ``digest`` and the ``path`` from there on.
+    What is asked for below each level is stored, so no plan spans more than one level. Neighbours share most of
+    their paths, which makes files far smaller than their rows; joins are therefore pinned to sort-merge, or Spark
+    would take such rows for a small table and send them through the driver.
     """
     starts = starts.select("group", "size", F.lit(0).cast("long").alias("rank"), "digest", "path", F.col("digest").alias("top"))
-    alone = leaves.where("size = 1").join(starts.select("group", "path", "top"), "group")
+    alone = leaves.where("size = 1").join(starts.select("group", "path", "top").hint("merge"), "group")
     asked = opened = None
     for k in range(len(levels), 0, -1):
         begin = starts.where((F.col("size") > FAN_OUT ** (k - 1)) & (F.col("size") <= FAN_OUT**k))
         asked = begin if asked is None else asked.unionByName(begin)
-        opened = asked.join(levels[k - 1].select("digest", "children").dropDuplicates(["digest"]), "digest")
+        opened = asked.join(levels[k - 1].select("digest", "children").dropDuplicates(["digest"]).hint("merge"), "digest")
+        if k == 1:
+            break
         chosen = opened.select("group", "size", "rank", "path", "top", "children", F.posexplode("children").alias("digit", "digest"))
-        asked = chosen.select(
+        below = chosen.select(
             "group", "size", (F.col("rank") * FAN_OUT + F.col("digit")).alias("rank"), "digest",
             F.concat(F.array(_without(F.col("children"), F.col("digit"))), "path").alias("path"), "top",
         )
+        asked = _stored(below, f"{folder}/asked={k - 1}")
     if opened is None:
         return alone
     # The last records stay whole until they meet the leaves: a path is far longer than a leaf.
     parents = opened.select("group", F.col("rank").alias("run"), "children", F.col("path").alias("above"), "top")
     asking = leaves.where("size > 1").withColumn("run", F.floor(F.col("rank") / FAN_OUT))
-    found = asking.join(parents, ["group", "run"]).withColumn(
+    found = asking.join(parents.hint("merge"), ["group", "run"]).withColumn(
         "path", F.concat(F.array(_without(F.col("children"), F.col("rank") % FAN_OUT)), "above")
     )
     return found.select(alone.columns).union(alone)
@@ -151,10 +158,10 @@ def membership(leaves: DataFrame, group: str, place: str, digest: str) -> DataFr
     groups = ranked(subroots, f"{folder}/groups")
     upper = store_parents(groups, f"{folder}/groups")
     root = tops(groups, upper).withColumn("path", F.array().cast(PATH))
-    above = descend(groups, upper, root)
+    above = descend(groups, upper, root, f"{folder}/groups")
     starts = _stored(above.select(F.col("place").alias("group"), F.col("members").alias("size"), "digest", "path"), f"{folder}/starts")
     top = root.select("digest").first()
-    found = descend(members, levels, starts)
+    found = descend(members, levels, starts, f"{folder}/members")
     return found.select("given.*", F.col("top").alias("subroot"), F.lit(top and top[0]).alias("root"), "path")
 
 

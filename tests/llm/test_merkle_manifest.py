@@ -82,3 +82,9 @@ def test_membership_keeps_all_given_columns(spark, rows):
     found = manifest.membership(leaves.drop("root", "path"), "source", "doc_id", "leaf")
     assert found.columns == [*leaves.drop("root", "path").columns, "subroot", "root", "path"]
     assert {(r.group, r["rank"]) for r in found.collect()} == {("x", -1)}
+
+
+def test_nothing_that_grows_with_the_rows_is_broadcast(spark, rows):
+    plan = manifest.verified_documents(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 10  # one level of the tree, however many there are
