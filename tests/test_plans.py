@@ -39,6 +39,11 @@ def test_shared_stock_risk_broadcasts_nothing(spark, tiny):
     assert "BroadcastExchange" not in plan and "BroadcastHashJoin" not in plan
 
 
+def test_shared_stock_risk_shuffles_no_table_of_days(spark, tiny):
+    plan = physical(q.product_stockout_risk(spark, tiny))
+    assert "hashpartitioning(product_id" in plan and not re.search(r"hashpartitioning\(product_id#\d+, sale_date", plan)
+
+
 def test_reports_read_only_the_columns_they_use(spark, tiny):
     plan = physical(q.stockout_by_product(spark, tiny))
     assert "ReadSchema: struct<product_id:string,stockout_probability:decimal(5,4)>" in plan
