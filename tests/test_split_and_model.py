@@ -9,6 +9,7 @@ from stockcast.operators.model import (
     feature_importances,
     fit_demand_model,
     fit_linear_demand_model,
+    in_small_parts,
     linear_coefficients,
     load_model,
     predict_demand,
@@ -205,3 +206,11 @@ def test_holdout_metrics_fail_on_an_empty_test_split(spark):
     df = spark.createDataFrame([(datetime.date(2023, 1, 1), 1.0, 2.0)] * 4, "sale_date date, target double, p double")
     with pytest.raises(Exception, match="test split is empty"):
         holdout_metrics(df, prediction="p").collect()
+
+
+def test_many_rows_are_fitted_in_small_parts(spark):
+    rows = spark.range(10_000).selectExpr("id", "id % 7 AS target").coalesce(1)
+    parts = in_small_parts(rows, rows_per_task=100)
+    assert parts.rdd.getNumPartitions() == 100 and max(parts.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 200
+    assert sorted(parts.collect()) == rows.collect()
+    assert in_small_parts(rows) is rows
