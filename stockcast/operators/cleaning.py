@@ -137,11 +137,12 @@ def latest_deliveries(
 ) -> DataFrame:
     """One row per sale: of its latest extract, the row with most units, then with the greatest ``prefer`` values.
 
-    ``max`` over whole rows lets each task keep one row per sale before the shuffle.
+    Rows are dealt by sale first: few sales repeat, and to look for them in each input file would sort whole files
+    in memory, which hold far more rows than a task of the shuffle.
     """
     others = [c for c in silver.columns if c not in (*sale, "extract_file", "units")]
     first = [value.alias(f"_prefer{i}") for i, value in enumerate(prefer)]
-    latest = silver.groupBy(*sale).agg(F.max(F.struct("extract_file", "units", *first, *others)).alias("row"))
+    latest = silver.repartition(*sale).groupBy(*sale).agg(F.max(F.struct("extract_file", "units", *first, *others)).alias("row"))
     return latest.select(*sale, "row.*").select(silver.columns)
 
 

@@ -44,6 +44,12 @@ def test_shared_stock_risk_shuffles_no_table_of_days(spark, tiny):
     assert "hashpartitioning(product_id" in plan and not re.search(r"hashpartitioning\(product_id#\d+, sale_date", plan)
 
 
+@pytest.mark.parametrize("name", ["apply_sales_corrections", "landing_quality_report"])
+def test_sales_are_dealt_out_before_they_are_grouped(spark, tiny, name):
+    plan = physical(getattr(q, name)(spark, tiny))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_reports_read_only_the_columns_they_use(spark, tiny):
     plan = physical(q.stockout_by_product(spark, tiny))
     assert "ReadSchema: struct<product_id:string,stockout_probability:decimal(5,4)>" in plan
