@@ -1,8 +1,6 @@
 """Data-quality reports over raw sales, forecasts and clean series.
 
-Counts that need "copies after the first" group the whole row first; Spark
-aggregates partially in every task before the shuffle, so a row delivered a
-billion times is one row by the time it moves.
+Counts that need "copies after the first" group the whole row first.
 """
 
 from __future__ import annotations
@@ -49,10 +47,11 @@ def landing_quality_report(raw: DataFrame) -> DataFrame:
     """Rows breaking each data rule; one row per rule, zeros included.
 
     Rules are evaluated once per distinct whole row and weighted by its copy
-    count, so one scan and two partially aggregated shuffles give every count.
+    count. Rows are dealt by sale first, which serves both groupings: few rows
+    repeat, so grouping each input file would hold nearly all of it in memory.
     """
     cols = raw.columns
-    whole = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    whole = raw.repartition(*SALE_KEY).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     flags = {
         "date_missing": F.col("sale_date").isNull(),
         "date_malformed": F.col("sale_date").isNotNull() & parse_iso_date("sale_date").isNull(),
