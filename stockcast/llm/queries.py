@@ -42,10 +42,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes of each document, against its source's target."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", source_mix.text_size().alias("size"))
-    return source_mix.training_positions(docs).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions"
+    """How many words the training mix takes of each document, against its source's target, and at which ``places``.
+
+    Words are counted once and stored with the ids.
+    """
+    docs = _table(spark, folder, "documents").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", source_mix.text_size().alias("size")
+    )
+    positioned = source_mix.training_positions(docs.checkpoint())
+    order = source_mix.numbered(source_mix.training_order(positioned))
+    uses = order.groupBy("row").agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("place")).alias("places"))
+    return positioned.join(uses, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "positions",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"),
     )
 
 

@@ -114,3 +114,16 @@ def training_order(positioned: DataFrame) -> DataFrame:
     """One row per use of a document, range-sorted by ``position``."""
     spread = positioned.withColumn("position", F.explode("positions")).drop("positions")
     return spread.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+
+
+def numbered(order: DataFrame) -> DataFrame:
+    """The :func:`training_order` with each row's ``place`` in it, from 0.
+
+    The sorted ranges are stored, so they are numbered as they are: each by itself, from where the ranges before it end.
+    """
+    stored = order.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    in_range = stored.withColumn("_range", F.shiftright("_row", 33))
+    ranges = in_range.groupBy("_range").agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    place = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return in_range.join(ranges.select("_range", before.alias("_before")), "_range").withColumn("place", place).drop("_row", "_range", "_before")
