@@ -372,15 +372,23 @@ def _last_28_as_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def moving_average_stockout_risk(spark: SparkSession, tables: str) -> DataFrame:
-    """Stockout risk over each series' last 28 sales days, the moving average as forecast."""
-    risk = stockout_risk(
-        _last_28_as_forecast(spark, tables),
+    """Stockout risk over each series' last 28 sales days, the moving average as forecast.
+
+    The 28 rows are written first. Tasks then follow the number of simulated rows, not the size of the history,
+    and none sorts more of them than fit in memory.
+    """
+    path = f"{run_folder(spark, 'moving_average_stockout_risk')}/forecast"
+    last = _last_28_as_forecast(spark, tables).select("sale_date", "store_id", "product_id", "moving_avg_7", "recency")
+    write_layer(last, path)
+    forecast = read_layer(spark, path)
+    return stockout_risk(
+        forecast,
         date="sale_date",
         mean="moving_avg_7",
         tiebreak="recency",
         dedupe=False,
+        partitions=tasks_for(forecast.count(), 100, spark),
     )
-    return risk
 
 
 def moving_average_stock_projection(spark: SparkSession, tables: str) -> DataFrame:

@@ -192,3 +192,9 @@ def test_moving_average_projection_matches_brute_force(spark, tiny):
     assert (merged["expected_stock"] - merged["stock"]).abs().max() < 1e-9
     assert ((merged["stock"] < 0).astype(float) == merged["stockout_probability"]).all()
     assert (merged["demand_p50"] == merged["moving_avg_7"]).all() and (merged["demand_p95"] == merged["moving_avg_7"]).all()
+
+
+def test_simulation_has_tasks_for_its_scenarios(spark, tiny, monkeypatch):
+    monkeypatch.setattr("stockcast.operators.risk.EXPANDED_ROWS_PER_TASK", 1000)
+    risk = q.moving_average_stockout_risk(spark, tiny)
+    assert risk.rdd.getNumPartitions() >= risk.count() / 10
