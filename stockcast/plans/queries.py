@@ -604,7 +604,8 @@ def demand_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def reconcile_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     """Forecasts of series, stores, products and the chain, adjusted so that they add up."""
-    return _reconcile(demand_forecast(spark, tables), apply_sales_corrections(spark, tables))
+    last_sale = silver_rows(spark, tables).agg(F.max("sale_date")).first()[0]
+    return _reconcile(demand_forecast(spark, tables), apply_sales_corrections(spark, tables), last_sale=last_sale)
 
 
 def backfill_sales_archive(spark: SparkSession, tables: str) -> DataFrame:

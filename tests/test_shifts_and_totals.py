@@ -40,6 +40,18 @@ def test_a_planted_shift_is_found_and_levels_cover_all_whole_weeks(spark):
     assert {r.store_id for r in rows} == {"A", "B"}
 
 
+def test_reconciling_reads_the_sales_once(spark):
+    day, read = date(2024, 6, 1), spark.sparkContext.accumulator(0)
+    sold = [(day - timedelta(i), f"s{i % 2}", "p", 3) for i in range(500)]
+    counted = spark.sparkContext.parallelize(sold, 2).map(lambda row: (read.add(1), row)[1])
+    sales = spark.createDataFrame(counted, "sale_date date, store_id string, product_id string, units int")
+    forecast = spark.createDataFrame(
+        [(day + timedelta(1), s, "p", 4.0) for s in ("s0", "s1")], "forecast_date date, store_id string, product_id string, expected_demand double"
+    )
+    assert reconcile_forecasts(forecast, sales, last_sale=day).count() == 6
+    assert read.value == len(sold)
+
+
 def test_reconciled_forecasts_equal_the_dense_solution(spark):
     draw = np.random.default_rng(2)
     series = [(f"S{s}", f"P{p}") for s in range(5) for p in range(7) if (s + p) % 4]
