@@ -34,6 +34,13 @@ def test_csv_round_trip_keeps_everything(spark, scratch):
     assert rows_of(back.collect(), 12) == rows_of(df.collect(), 12)
 
 
+def test_large_csv_landings_are_written_as_several_files(spark, scratch):
+    rows = spark.range(10, numPartitions=1).select(F.concat(F.lit("line\n"), "id").alias("product_id"))
+    write_sales_csv(rows, f"{scratch}/landing", rows_per_file=4)
+    back = read_sales_csv(spark, f"{scratch}/landing", schema="product_id string")
+    assert len(back.inputFiles()) == 3 and rows_of(back.collect()) == rows_of(rows.collect())
+
+
 def test_csv_inference_damages_ids(spark, scratch):
     df = spark.createDataFrame(ODD[:1], LANDING_SCHEMA)
     write_sales_csv(df, f"{scratch}/landing")
