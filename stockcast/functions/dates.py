@@ -25,7 +25,8 @@ def strip_white_space(c) -> Column:
 
 
 def _strict_date(text: Column) -> Column:
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # A cast takes other forms too, but reads this one faster than a parser with a pattern.
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_iso_date(c) -> Column:
