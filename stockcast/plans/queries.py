@@ -9,6 +9,7 @@ queries run as one lazy plan from the landing table.
 
 from __future__ import annotations
 
+import math
 import sys
 import uuid
 
@@ -163,11 +164,17 @@ def refresh_features(spark: SparkSession, tables: str) -> DataFrame:
     return read_features(spark, root) if names else feature_rows(spark, tables)
 
 
+#: Rows of one file that a stream takes, so that the files of a batch share the work.
+STREAMED_ROWS_PER_FILE = 500_000
+
+
 def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Sales, units and revenue per day, corrected as late and re-sent extracts streamed in."""
     root = run_folder(spark, "stream_daily_sales")
-    write_layer(bronze_rows(spark, tables).repartitionByRange(6, "extract_file"), f"{root}/bronze")
-    stream_daily_totals(spark, f"{root}/bronze", root, f"{root}/checkpoint", max_files_per_trigger=2).awaitTermination()
+    rows = bronze_rows(spark, tables)
+    files = 3 * max(2, math.ceil(rows.count() / (3 * STREAMED_ROWS_PER_FILE)))
+    write_layer(rows.repartitionByRange(files, "extract_file", "store_id", "product_id"), f"{root}/bronze")
+    stream_daily_totals(spark, f"{root}/bronze", root, f"{root}/checkpoint", max_files_per_trigger=files // 3).awaitTermination()
     return read_daily_totals(spark, root)
 
 

@@ -198,3 +198,17 @@ def test_simulation_has_tasks_for_its_scenarios(spark, tiny, monkeypatch):
     monkeypatch.setattr("stockcast.operators.risk.EXPANDED_ROWS_PER_TASK", 1000)
     risk = q.moving_average_stockout_risk(spark, tiny)
     assert risk.rdd.getNumPartitions() >= risk.count() / 10
+
+
+def test_stream_of_daily_sales_takes_more_files_from_larger_tables(spark, tiny, monkeypatch):
+    taken, follow = [], q.stream_daily_totals
+
+    def noted(session, bronze, *args, max_files_per_trigger):
+        taken.append((len(session.read.parquet(bronze).inputFiles()), max_files_per_trigger))
+        return follow(session, bronze, *args, max_files_per_trigger=max_files_per_trigger)
+
+    monkeypatch.setattr(q, "stream_daily_totals", noted)
+    few = q.stream_daily_sales(spark, tiny)
+    monkeypatch.setattr(q, "STREAMED_ROWS_PER_FILE", q.landing(spark, tiny).count() // 12)
+    assert rows_of(q.stream_daily_sales(spark, tiny).collect()) == rows_of(few.collect())
+    assert taken[0] == (6, 2) and taken[1][0] > 10 and taken[1][1] >= 4
