@@ -136,6 +136,8 @@ class TrainingRun:
     model_path: str
 
 
+#: What the fit, its evaluation and the volatility per series read of a labelled row.
+TRAINING_COLUMNS = ("sale_date", *SERIES_KEYS, *FEATURE_COLUMNS, "target")
 REPORT_SCHEMA = (
     "model string, num_trees int, max_depth int, seed int, cutoff_date date, "
     "n_train bigint, n_test bigint, features string, rmse double, mae double, r2 double, "
@@ -165,7 +167,7 @@ def _train(
     """Label, split at the exact 80th-percentile date, fit, evaluate on the later rows, save.
 
     The labelled set is written once to ``training_path``, so the cutoff, the fit and the evaluation read
-    it instead of recomputing the series windows. Every run appends one row to ``run_log`` when given; a
+    it instead of recomputing the series windows. It has the columns of ``TRAINING_COLUMNS`` only. Every run appends one row to ``run_log`` when given; a
     failed one is logged with what was known, and its error is raised again.
     """
     run = {
@@ -173,7 +175,7 @@ def _train(
         "started_at": datetime.now(timezone.utc),
     }
     try:
-        write_layer(labelled_rows(read_layer(spark, features_path)), training_path)
+        write_layer(labelled_rows(read_layer(spark, features_path)).select(*TRAINING_COLUMNS), training_path)
         labelled = read_layer(spark, training_path)
         sizes = {r["split"]: r for r in split_at_cutoff(labelled).collect()}
         run["cutoff_date"] = sizes["train"]["cutoff_date"]

@@ -112,6 +112,16 @@ def test_training_report_and_scoring(spark, tiny):
     assert not any(math.isnan(r.expected_demand) for r in scores.collect())
 
 
+def test_training_set_holds_only_what_training_reads(spark, tiny, scratch):
+    from stockcast.plans import jobs
+
+    q.feature_rows(spark, tiny).write.parquet(f"{scratch}/features")
+    jobs.train_linear_demand_model(spark, f"{scratch}/features", f"{scratch}/model", f"{scratch}/training_set")
+    written = spark.read.parquet(f"{scratch}/training_set")
+    assert written.columns == list(jobs.TRAINING_COLUMNS)
+    assert written.count() == q.labelled_training_set(spark, tiny).count()
+
+
 def test_linear_model_coefficients(spark, tiny):
     terms = [r.term for r in q.train_linear_demand_model(spark, tiny).collect()]
     assert terms == ["intercept", "unit_price", "on_promo", "lag_1", "lag_7", "moving_avg_7", "day_of_week", "month"]
