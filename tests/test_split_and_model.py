@@ -129,6 +129,15 @@ def test_forest_beats_the_mean_and_importances_sum_to_one(spark, scratch):
     assert all(lo <= r.expected_demand <= hi for r in a)
 
 
+def test_forest_gets_rows_with_their_vectors_assembled(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("stockcast.operators.model.in_small_parts", lambda rows: seen.append(rows.columns) or rows)
+    train = spark.range(50).selectExpr("id AS a", "id % 7 AS b", "id * 2.0D AS target")
+    model = fit_demand_model(train, trees=2, depth=2, cols=("a", "b"))
+    assert seen == [["features", "target"]]
+    assert {"a", "b", "prediction"} <= set(model.transform(train).columns)
+
+
 def test_linear_model_recovers_exact_coefficients(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 7))
