@@ -29,7 +29,7 @@ from stockcast.operators.cleaning import (
     cleaning_counts,
     refine_lenient,
 )
-from stockcast.operators.features import add_revenue, build_features, labelled_rows, series_order
+from stockcast.operators.features import add_revenue, build_features, labelled_rows, next_day_target, series_order
 from stockcast.operators.horizon import forecast_ahead
 from stockcast.operators.model import (
     checked_metrics,
@@ -123,9 +123,13 @@ def backfill_archive(spark: SparkSession, archive: DataFrame, silver: DataFrame,
     return archive.agg(F.count("*").alias("rows_in"), F.count_if(F.col("units") >= 0).alias("rows_out"))
 
 
-def publish_features(spark: SparkSession, src: str, dst: str) -> None:
-    """Silver to the gold feature layer."""
-    write_layer(build_features(read_layer(spark, src)), dst)
+def publish_features(spark: SparkSession, src: str, dst: str, with_target: bool = False) -> None:
+    """Silver to the gold feature layer.
+
+    ``with_target`` adds the next row's units from the same pass over the series, so that training needs no other.
+    """
+    features = build_features(read_layer(spark, src))
+    write_layer(next_day_target(features) if with_target else features, dst)
 
 
 @dataclass
@@ -161,22 +165,26 @@ def _train(
     fit: Callable[[DataFrame], PipelineModel],
     features_path: str,
     model_path: str,
-    training_path: str,
+    training_path: str | None,
     run_log: str | None,
 ) -> tuple[dict, PipelineModel]:
     """Label, split at the exact 80th-percentile date, fit, evaluate on the later rows, save.
 
-    The labelled set is written once to ``training_path``, so the cutoff, the fit and the evaluation read
-    it instead of recomputing the series windows. It has the columns of ``TRAINING_COLUMNS`` only. Every run appends one row to ``run_log`` when given; a
-    failed one is logged with what was known, and its error is raised again.
+    Features that come with their ``target`` are read as they are. Others are labelled and written once to
+    ``training_path``, with the columns of ``TRAINING_COLUMNS`` only, so the cutoff, the fit and the evaluation
+    don't recompute the series windows. Every run appends one row to ``run_log`` when given; a failed one is
+    logged with what was known, and its error is raised again.
     """
     run = {
         **settings, "run_id": uuid.uuid4().hex, "status": "FAILED", "features": ",".join(FEATURE_COLUMNS),
         "started_at": datetime.now(timezone.utc),
     }
     try:
-        write_layer(labelled_rows(read_layer(spark, features_path)).select(*TRAINING_COLUMNS), training_path)
-        labelled = read_layer(spark, training_path)
+        labelled = read_layer(spark, features_path)
+        if "target" not in labelled.columns:
+            write_layer(labelled_rows(labelled).select(*TRAINING_COLUMNS), training_path)
+            labelled = read_layer(spark, training_path)
+        labelled = labelled.where(F.col("target").isNotNull())
         sizes = {r["split"]: r for r in split_at_cutoff(labelled).collect()}
         run["cutoff_date"] = sizes["train"]["cutoff_date"]
         run["n_train"], run["n_test"] = sizes["train"]["rows"], sizes["test"]["rows"]
@@ -201,7 +209,7 @@ def train_demand_model(
     spark: SparkSession,
     features_path: str,
     model_path: str,
-    training_path: str,
+    training_path: str | None = None,
     trees: int = 20,
     depth: int = 5,
     seed: int = 42,
@@ -216,7 +224,7 @@ def train_demand_model(
 
 
 def train_linear_demand_model(
-    spark: SparkSession, features_path: str, model_path: str, training_path: str, run_log: str | None = None
+    spark: SparkSession, features_path: str, model_path: str, training_path: str | None = None, run_log: str | None = None
 ) -> DataFrame:
     """Least-squares alternative to the forest on the same split; returns its coefficients."""
     _, model = _train(

@@ -102,7 +102,27 @@ def _layers(spark: SparkSession, tables: str, name: str) -> dict:
     return paths
 
 
+def _training_set(spark: SparkSession, tables: str, name: str, rows: DataFrame | None = None) -> dict:
+    """Write what training reads of the labelled rows, or of ``rows``, into a new folder; return its paths.
+
+    One plan from the landing table makes them: a wide layer for each step would cost more than the steps themselves.
+    """
+    root = run_folder(spark, name)
+    paths = {"root": root, "training_set": f"{root}/training_set", "model": f"{root}/model"}
+    rows = labelled(spark, tables) if rows is None else rows
+    write_layer(rows.select(*jobs.TRAINING_COLUMNS), paths["training_set"])
+    return paths
+
+
+def _fitted(spark: SparkSession, tables: str, name: str, rows: DataFrame | None = None) -> tuple[dict, jobs.TrainingRun]:
+    """The demand forest trained on :func:`_training_set`."""
+    paths = _training_set(spark, tables, name, rows)
+    log = f"{paths['root']}/training_runs"
+    return paths, jobs.train_demand_model(spark, paths["training_set"], paths["model"], run_log=log)
+
+
 def _trained(spark: SparkSession, tables: str, name: str) -> tuple[dict, jobs.TrainingRun]:
+    """The demand forest trained on the feature layer, for queries that publish from the layers."""
     paths = _layers(spark, tables, name)
     run = jobs.train_demand_model(
         spark, paths["features"], paths["model"], paths["training_set"], run_log=f"{paths['root']}/training_runs"
@@ -310,10 +330,8 @@ def score_demand(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_linear_demand_model(spark: SparkSession, tables: str) -> DataFrame:
     """Least-squares coefficients of next-day demand on the seven features."""
-    paths = _layers(spark, tables, "train_linear_demand_model")
-    return jobs.train_linear_demand_model(
-        spark, paths["features"], f"{paths['root']}/linear_model", paths["training_set"]
-    )
+    paths = _training_set(spark, tables, "train_linear_demand_model")
+    return jobs.train_linear_demand_model(spark, paths["training_set"], paths["model"])
 
 
 def forecast_next_28_days(spark: SparkSession, tables: str) -> DataFrame:

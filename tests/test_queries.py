@@ -1,6 +1,7 @@
 """Whole-table queries on the smallest tables: shapes, laws and agreement between outputs."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,25 @@ def test_training_set_holds_only_what_training_reads(spark, tiny, scratch):
     assert written.count() == q.labelled_training_set(spark, tiny).count()
 
 
+def test_features_with_their_target_are_trained_on_as_they_are(spark, tiny, scratch):
+    from stockcast.plans import jobs
+
+    q.silver_rows(spark, tiny).write.parquet(f"{scratch}/silver")
+    jobs.publish_features(spark, f"{scratch}/silver", f"{scratch}/features")
+    jobs.publish_features(spark, f"{scratch}/silver", f"{scratch}/labelled", with_target=True)
+    labelled = jobs.train_linear_demand_model(spark, f"{scratch}/features", f"{scratch}/model", f"{scratch}/training_set")
+    ready = jobs.train_linear_demand_model(spark, f"{scratch}/labelled", f"{scratch}/model")
+    assert rows_of(ready.collect()) == rows_of(labelled.collect())
+
+
+def test_training_from_the_landing_table_writes_no_wide_layers(spark, tiny, scratch, monkeypatch):
+    from stockcast.plans import jobs
+
+    monkeypatch.setattr(q, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    q.train_linear_demand_model(spark, tiny)
+    assert sorted(os.listdir(f"{scratch}/train_linear_demand_model")) == ["model", "training_set"]
+
+
 def test_linear_model_coefficients(spark, tiny):
     terms = [r.term for r in q.train_linear_demand_model(spark, tiny).collect()]
     assert terms == ["intercept", "unit_price", "on_promo", "lag_1", "lag_7", "moving_avg_7", "day_of_week", "month"]
