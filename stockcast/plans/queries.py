@@ -313,7 +313,7 @@ def baseline_forecast_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_demand_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit, evaluate and save the demand forest; one report row."""
-    return _trained(spark, tables, "train_demand_model")[1].report
+    return _fitted(spark, tables, "train_demand_model")[1].report
 
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
