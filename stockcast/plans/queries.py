@@ -318,7 +318,7 @@ def train_demand_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
     """The trained forest's importance of each of its seven features."""
-    run = _trained(spark, tables, "feature_importances")[1]
+    run = _fitted(spark, tables, "feature_importances")[1]
     return _importances(spark, load_model(run.model_path))
 
 
@@ -571,7 +571,7 @@ def run_sales_to_purchase_plan(spark: SparkSession, tables: str) -> DataFrame:
 
 def measure_demand_volatility(spark: SparkSession, tables: str) -> DataFrame:
     """How far each series' demand strayed from the saved model's forecast on the test rows."""
-    paths, run = _trained(spark, tables, "measure_demand_volatility")
+    paths, run = _fitted(spark, tables, "measure_demand_volatility")
     return jobs.measure_volatility(spark, paths["training_set"], run.model_path)
 
 
