@@ -577,10 +577,10 @@ def measure_demand_volatility(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_run_log(spark: SparkSession, tables: str) -> DataFrame:
     """The latest logged run of the forest and of the linear model, after training both."""
-    paths = _layers(spark, tables, "training_run_log")
+    paths = _training_set(spark, tables, "training_run_log")
     log = f"{paths['root']}/training_runs"
-    jobs.train_demand_model(spark, paths["features"], paths["model"], paths["training_set"], run_log=log)
-    jobs.train_linear_demand_model(spark, paths["features"], f"{paths['model']}_linear", paths["training_set"], run_log=log)
+    jobs.train_demand_model(spark, paths["training_set"], paths["model"], run_log=log)
+    jobs.train_linear_demand_model(spark, paths["training_set"], f"{paths['model']}_linear", run_log=log)
     return jobs.latest_runs(read_layer(spark, log))
 
 
