@@ -21,6 +21,7 @@ from stockcast.operators import assortment, quality, reports, serving
 from stockcast.operators.backtest import backtest_models
 from stockcast.operators.cleaning import add_audit_columns, cleaning_counts as _cleaning_counts
 from stockcast.operators.cleaning import MalformedDateError, latest_deliveries, quarantine_dates, refine_lenient, smaller_first
+from stockcast.operators.horizon import forecast_ahead
 from stockcast.operators.level_shifts import demand_level_shifts as _level_shifts
 from stockcast.operators.long_series import features_in_blocks
 from stockcast.operators.model import feature_importances as _importances
@@ -336,8 +337,8 @@ def train_linear_demand_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_next_28_days(spark: SparkSession, tables: str) -> DataFrame:
     """The trained forest's demand forecast for the 28 days after the sales history ends."""
-    paths, run = _trained(spark, tables, "forecast_next_28_days")
-    return jobs.forecast_demand(spark, paths["silver"], run.model_path)
+    run = _fitted(spark, tables, "forecast_next_28_days")[1]
+    return forecast_ahead(silver_rows(spark, tables), load_model(run.model_path))
 
 
 def publish_forecast(spark: SparkSession, tables: str) -> DataFrame:
