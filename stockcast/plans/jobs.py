@@ -396,12 +396,12 @@ def run_sales_to_purchase_plan(
     """
     paths = {
         name: f"{root}/{name}"
-        for name in ("bronze", "silver", "quarantine", "features", "training_set", "model", "forecast", "transfers", "purchase_plan")
+        for name in ("bronze", "silver", "quarantine", "features", "model", "forecast", "transfers", "purchase_plan")
     }
     ingest_bronze(spark, landing, paths["bronze"], fmt=fmt)
     refine_silver_lenient(spark, paths["bronze"], paths["silver"], paths["quarantine"])
-    publish_features(spark, paths["silver"], paths["features"])
-    train_demand_model(spark, paths["features"], paths["model"], paths["training_set"])
+    publish_features(spark, paths["silver"], paths["features"], with_target=True)
+    train_demand_model(spark, paths["features"], paths["model"])
     write_layer(forecast_demand(spark, paths["silver"], paths["model"]), paths["forecast"])
     balances = stock_balances(read_layer(spark, paths["forecast"]), stock, deliveries)
     write_layer(plan_transfers(balances), paths["transfers"])
